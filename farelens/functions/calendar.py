@@ -50,7 +50,7 @@ def format_epoch_utc(c: Column | str) -> Column:
     rem = secs - day.cast("bigint") * 86400
     text = F.format_string(
         "%s %02d:%02d:%02d",
-        F.date_from_unix_date(day),
+        F.date_from_unix_date(day).cast("string"),
         (rem / 3600).cast("int"),
         ((rem % 3600) / 60).cast("int"),
         (rem % 60).cast("int"),

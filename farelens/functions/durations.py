@@ -25,8 +25,6 @@ ISO_DURATION_PATTERN = (
     r"(?:([-+]?[0-9]{1,18})(?:[.,]([0-9]{0,9}))?S)?)?\z"
 )
 
-_BIGINT_ZERO = F.lit(0).cast("bigint")
-
 
 def _group(text: Column, idx: int) -> Column:
     return F.regexp_extract(text, ISO_DURATION_PATTERN, idx)
@@ -34,7 +32,7 @@ def _group(text: Column, idx: int) -> Column:
 
 def _part(text: Column, idx: int, unit: int) -> Column:
     """A numeric part times its unit in seconds; 0 when absent, NULL on overflow."""
-    value = F.coalesce(_group(text, idx).try_cast("bigint"), _BIGINT_ZERO)
+    value = F.coalesce(_group(text, idx).try_cast("bigint"), F.lit(0).cast("bigint"))
     return value if unit == 1 else F.try_multiply(value, F.lit(unit).cast("bigint"))
 
 

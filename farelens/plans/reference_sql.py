@@ -176,6 +176,121 @@ JOIN_LOOKUP_SQL = ("SELECT p.profile_id, p.sid, p.sid_profile, p.post_id, p.loca
                    "p.numbr_likes, p.number_comments, f.sid AS profile_sid FROM posts p JOIN profiles f "
                    "ON p.profile_id = f.profile_id")
 
+_EPOCH = "strftime(make_timestamp(try_cast({c} AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S')"
+
+NORMALIZE_ITINERARIES_SQL = (
+    "SELECT legId, split_part(searchDate, 'T', 1) AS searchDate, split_part(flightDate, 'T', 1) AS flightDate, "
+    "startingAirport, destinationAirport, travelDuration, elapsedDays, isBasicEconomy, isRefundable, isNonStop, "
+    "baseFare, totalFare, seatsRemaining, totalTravelDistance, segmentsAirlineCode, segmentsEquipmentDescription, "
+    f"segmentsCabinCode, {_EPOCH.format(c='segmentsDepartureTimeEpochSeconds')} AS segmentsDepartureTime, "
+    f"{_EPOCH.format(c='segmentsArrivalTimeEpochSeconds')} AS segmentsArrivalTime, "
+    f"split_part(segmentsAirlineName, '||', 1) AS AirlineName, {SECS} AS travelDurationSeconds, "
+    "split_part(segmentsDepartureAirportCode, '||', 1) AS DepartureAirportCode, "
+    "split_part(segmentsArrivalAirportCode, '||', 1) AS ArrivalAirportCode, "
+    "substring(fareBasisCode, 1, 1) AS FareClass, substring(fareBasisCode, 2) AS FareBasis FROM itineraries")
+
+_NORM_COLUMNS = ["legId", "searchDate", "flightDate", "startingAirport", "destinationAirport", "travelDuration",
+                 "elapsedDays", "isBasicEconomy", "isRefundable", "isNonStop", "baseFare", "totalFare",
+                 "seatsRemaining", "totalTravelDistance", "segmentsAirlineCode", "segmentsEquipmentDescription",
+                 "segmentsCabinCode", "segmentsDepartureTime", "segmentsArrivalTime", "AirlineName",
+                 "travelDurationSeconds", "DepartureAirportCode", "ArrivalAirportCode", "FareClass", "FareBasis"]
+_NORM_TEXT = {"legId", "searchDate", "flightDate", "startingAirport", "destinationAirport", "travelDuration",
+              "segmentsAirlineCode", "segmentsEquipmentDescription", "segmentsCabinCode", "segmentsDepartureTime",
+              "segmentsArrivalTime", "AirlineName", "DepartureAirportCode", "ArrivalAirportCode", "FareClass",
+              "FareBasis"}
+COMPLETE_NORMALIZED = (f"SELECT * FROM ({NORMALIZE_ITINERARIES_SQL}) WHERE "
+                       + " AND ".join(f"{c} IS NOT NULL" + (f" AND {c} <> ''" if c in _NORM_TEXT else "")
+                                      for c in _NORM_COLUMNS)
+                       + " AND lower(CAST(baseFare AS VARCHAR)) <> 'nan' AND lower(CAST(totalFare AS VARCHAR)) <> 'nan'")
+CLEAN_FARES_BY_ORIGIN_SQL = (f"SELECT startingAirport, avg(baseFare) AS avgBaseFare, avg(totalFare) AS avgTotalFare "
+                             f"FROM ({COMPLETE_NORMALIZED}) GROUP BY 1")
+
+
+def _corr(x: str, y: str) -> str:
+    return (f"CASE WHEN stddev_pop({x}) * stddev_pop({y}) > 0 "
+            f"THEN covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})) END")
+
+
+FARE_CORRELATION_SQL = f"SELECT {_corr('baseFare', 'totalFare')} AS corr FROM (SELECT DISTINCT * FROM ({COMPLETE_NORMALIZED}))"
+DURATION_FARE_CORRELATION_SQL = f"SELECT {_corr('travelDurationSeconds', 'baseFare')} AS corr FROM ({COMPLETE_NORMALIZED})"
+DISTANCE_FARE_CORRELATION_SQL = f"SELECT {_corr('totalTravelDistance', 'totalFare')} AS corr FROM ({COMPLETE})"
+ENGAGEMENT_CORRELATION_SQL = (
+    f"SELECT (SELECT {_corr('numbr_likes', 'number_comments')} FROM posts "
+    f"WHERE numbr_likes IS NOT NULL AND number_comments IS NOT NULL) AS corr_pairwise, "
+    f"(SELECT {_corr('coalesce(numbr_likes, 0)', 'coalesce(number_comments, 0)')} FROM posts) AS corr_zero_filled")
+
+
+def _histogram(c: str) -> str:
+    return (f"WITH v AS (SELECT CAST({c} AS DOUBLE) AS x FROM ({COMPLETE_NORMALIZED})), "
+            "b AS (SELECT min(x) AS lo, max(x) AS hi FROM v), "
+            "bins AS (SELECT CAST(i AS INTEGER) AS bin FROM b, range(0, CASE WHEN hi > lo THEN 10 ELSE 1 END) t(i) "
+            "WHERE lo IS NOT NULL), "
+            "counts AS (SELECT CAST(CASE WHEN hi > lo THEN least(floor((x - lo) / (hi - lo) * 10), 9) ELSE 0 END AS INTEGER) "
+            "AS bin, count(*) AS n FROM v, b GROUP BY 1) "
+            "SELECT bins.bin, lo + bins.bin * (hi - lo) / 10 AS lower, lo + (bins.bin + 1) * (hi - lo) / 10 AS upper, "
+            "coalesce(n, 0) AS count FROM bins CROSS JOIN b LEFT JOIN counts ON bins.bin = counts.bin")
+
+
+TOTAL_FARE_HISTOGRAM_SQL = _histogram("totalFare")
+SEATS_HISTOGRAM_SQL = _histogram("seatsRemaining")
+
+COMPLETE_ITINERARIES_SQL = f"SELECT *, {SECS} AS travelDurationSeconds FROM ({COMPLETE})"
+DURATION_MINUTES_SQL = (f"SELECT * EXCLUDE (travelDuration), {SECS} AS travelDurationSeconds, "
+                        f"CAST(trunc({SECS} / 60) AS BIGINT) AS durationMinutes FROM ({COMPLETE})")
+DEDUPE_ITINERARIES_SQL = "SELECT DISTINCT * FROM itineraries"
+SLOWEST_AIRLINE_SEQUENCES_SQL = (f"SELECT * FROM ({DURATION_BY_AIRLINE_SEQUENCE_SQL}) "
+                                 f"ORDER BY avg_travelDuration DESC, segmentsAirlineNameArray ASC LIMIT 5")
+TOP_CABIN_SEQUENCE_SQL = ("SELECT string_split(segmentsCabinCode, '||') AS segmentsCabinCodeArray, count(*) AS count "
+                          "FROM itineraries GROUP BY 1 ORDER BY count DESC, segmentsCabinCodeArray ASC NULLS FIRST LIMIT 1")
+TOP_EQUIPMENT_SEQUENCE_SQL = ("SELECT string_split(segmentsEquipmentDescription, '||') AS segmentsEquipmentDescriptionArray, "
+                              "count(*) AS count FROM itineraries GROUP BY 1 "
+                              "ORDER BY count DESC, segmentsEquipmentDescriptionArray ASC NULLS FIRST LIMIT 1")
+ROLLING_DAILY_FARE_SQL = (f"SELECT flightDate, avg_totalFare, avg(avg_totalFare) OVER (ORDER BY flightDate ASC NULLS FIRST "
+                          f"ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS rolling_avg_totalFare FROM ({FARE_BY_FLIGHT_DATE_SQL})")
+
+
+def _describe(cols: list[str], table: str) -> str:
+    parts = [f"SELECT '{c}' AS \"column\", count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+             f"CASE WHEN count({c}) >= 2 THEN stddev_samp(CAST({c} AS DOUBLE)) END AS stddev, "
+             f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM {table}" for c in cols]
+    return " UNION ALL ".join(parts)
+
+
+DESCRIBE_ENGAGEMENT_SQL = _describe(["numbr_likes", "number_comments"], "posts")
+SUMMARY_QUARTILES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp(CAST({c} AS DOUBLE)) END AS stddev, "
+    f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max, "
+    f"CAST(quantile_disc({c}, 0.25) AS DOUBLE) AS p25, CAST(quantile_disc({c}, 0.5) AS DOUBLE) AS p50, "
+    f"CAST(quantile_disc({c}, 0.75) AS DOUBLE) AS p75 FROM posts" for c in ["numbr_likes", "number_comments"])
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"column\", count(*) FILTER (WHERE {src} IS NULL) AS null_count, "
+    f"CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE {src} IS NULL) / count(*) END AS null_percentage "
+    f"FROM itineraries" for name, src in [
+        ("legId", "legId"), ("searchDate", "searchDate"), ("flightDate", "flightDate"),
+        ("startingAirport", "startingAirport"), ("destinationAirport", "destinationAirport"),
+        ("fareBasisCode", "fareBasisCode"), ("travelDuration", "travelDuration"), ("elapsedDays", "elapsedDays"),
+        ("isBasicEconomy", "isBasicEconomy"), ("isRefundable", "isRefundable"), ("isNonStop", "isNonStop"),
+        ("baseFare", "baseFare"), ("totalFare", "totalFare"), ("seatsRemaining", "seatsRemaining"),
+        ("totalTravelDistance", "totalTravelDistance"),
+        ("durationInSecondsIntArray", "segmentsDurationInSeconds"), ("distanceIntArray", "segmentsDistance"),
+        ("segmentsCabinCodeArray", "segmentsCabinCode"),
+        ("segmentsEquipmentDescriptionArray", "segmentsEquipmentDescription"),
+        ("segmentsAirlineCodeArray", "segmentsAirlineCode"), ("segmentsAirlineNameArray", "segmentsAirlineName"),
+        ("segmentsDepartureAirportCodeArray", "segmentsDepartureAirportCode"),
+        ("segmentsArrivalAirportCodeArray", "segmentsArrivalAirportCode"),
+        ("segmentsArrivalTimeRawArray", "segmentsArrivalTimeRaw"),
+        ("segmentsArrivalTimeEpochSecondsArray", "segmentsArrivalTimeEpochSeconds"),
+        ("segmentsDepartureTimeRawArray", "segmentsDepartureTimeRaw"),
+        ("segmentsDepartureTimeEpochSecondsArray", "segmentsDepartureTimeEpochSeconds")])
+MERGE_POSTS_PROFILES_FULL_SQL = (
+    "SELECT p.profile_id, p.cts AS df_cts, p.description AS df_description, p.sid AS df_sid, p.sid_profile, p.post_id, "
+    "p.location_id, p.post_type, p.numbr_likes, p.number_comments, f.profile_name, f.firstname_lastname, f.following, "
+    "f.followers, f.n_posts, f.url, f.cts AS pf_cts, f.description AS pf_description, f.is_business_account "
+    "FROM posts p JOIN profiles f ON p.profile_id = f.profile_id")
+ENGAGEMENT_BY_RECORD_SQL = (f"SELECT *, avg(numbr_likes) AS avg_likes, avg(number_comments) AS avg_comments "
+                            f"FROM ({MERGE_POSTS_PROFILES_SQL}) GROUP BY ALL")
+
 REFERENCE_SQL: dict[str, str] = {
     "fare_by_origin": FARE_BY_ORIGIN_SQL,
     "fare_by_destination": FARE_BY_DESTINATION_SQL,
@@ -237,6 +352,26 @@ REFERENCE_SQL: dict[str, str] = {
     "merge_posts_profiles": MERGE_POSTS_PROFILES_SQL,
     "engagement_by_profile": ENGAGEMENT_BY_PROFILE_SQL,
     "join_lookup": JOIN_LOOKUP_SQL,
+    "normalize_itineraries": NORMALIZE_ITINERARIES_SQL,
+    "clean_fares_by_origin": CLEAN_FARES_BY_ORIGIN_SQL,
+    "fare_correlation": FARE_CORRELATION_SQL,
+    "duration_fare_correlation": DURATION_FARE_CORRELATION_SQL,
+    "distance_fare_correlation": DISTANCE_FARE_CORRELATION_SQL,
+    "engagement_correlation": ENGAGEMENT_CORRELATION_SQL,
+    "total_fare_histogram": TOTAL_FARE_HISTOGRAM_SQL,
+    "seats_histogram": SEATS_HISTOGRAM_SQL,
+    "complete_itineraries": COMPLETE_ITINERARIES_SQL,
+    "duration_minutes": DURATION_MINUTES_SQL,
+    "dedupe_itineraries": DEDUPE_ITINERARIES_SQL,
+    "slowest_airline_sequences": SLOWEST_AIRLINE_SEQUENCES_SQL,
+    "top_cabin_sequence": TOP_CABIN_SEQUENCE_SQL,
+    "top_equipment_sequence": TOP_EQUIPMENT_SEQUENCE_SQL,
+    "rolling_daily_fare": ROLLING_DAILY_FARE_SQL,
+    "describe_engagement": DESCRIBE_ENGAGEMENT_SQL,
+    "summary_quartiles": SUMMARY_QUARTILES_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "merge_posts_profiles_full": MERGE_POSTS_PROFILES_FULL_SQL,
+    "engagement_by_record": ENGAGEMENT_BY_RECORD_SQL,
     "stream_fare_by_flight_date": FARE_BY_FLIGHT_DATE_SQL,
     "stream_flights_by_route": FLIGHTS_BY_ROUTE_SQL,
     "stream_engagement_by_date": ENGAGEMENT_BY_DATE_SQL,

@@ -16,8 +16,18 @@ SEP_PATTERN = r"\|\|"
 """``SEP`` as a Java regular expression, for ``split``."""
 
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
+    "array<int>": T.ArrayType(T.IntegerType()), "array<bigint>": T.ArrayType(T.LongType()),
+    "array<string>": T.ArrayType(T.StringType()),
+}
+
+
+def _struct(fields: str) -> T.StructType:
+    """A schema from ``"name type, name type, ..."``; every field nullable."""
+    pairs = [f.split() for f in fields.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind], True) for name, kind in pairs])
 
 
 # The fifteen scalar columns every itinerary table starts with.
