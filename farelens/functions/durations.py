@@ -4,13 +4,16 @@ The grammar is ``[±]P[nD][T[nH][nM][n[.f]S]]``: letters in either case, each nu
 optional sign, a fraction of up to nine digits after ``.`` or ``,``, at least one part after
 ``P`` and, when ``T`` is present, at least one part after ``T``. Weeks, months, years and
 surrounding spaces are not part of it. The exact total is floored to whole seconds, so
-``PT-0.5S`` is -1. Anything else, NULL included, gives NULL instead of an error, and so does a
-number of more than 18 digits or a total that overflows 64 bits.
+``PT-0.5S`` is -1. Anything else, NULL included, gives NULL instead of an error.
+
+Numbers are limited to 13 digits of days, 14 of hours, 16 of minutes and 18 of seconds
+(longer ones give NULL). Within those limits no total can overflow 64 bits, so validity is a
+single pattern match and the arithmetic needs no overflow guards; the limits only exclude
+durations of hundreds of thousands of years.
 
 Only regular-expression extraction and integer arithmetic are used, so the conversion stays
 inside whole-stage code generation; no Python runs per row. The pattern itself enforces the
-"at least one part" rules with look-aheads, which keeps the expression tree small: each
-captured group is referenced about once.
+"at least one part" rules with look-aheads, which keeps the expression tree small.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ from pyspark.sql import functions as F
 
 # Groups: 1 overall sign, 2 days, 3 hours, 4 minutes, 5 seconds, 6 fraction of a second.
 ISO_DURATION_PATTERN = (
-    r"(?i)^([-+]?)P(?=[-+]?[0-9]|T)(?:([-+]?[0-9]{1,18})D)?"
-    r"(?:T(?=[-+]?[0-9])(?:([-+]?[0-9]{1,18})H)?(?:([-+]?[0-9]{1,18})M)?"
+    r"(?i)^([-+]?)P(?=[-+]?[0-9]|T)(?:([-+]?[0-9]{1,13})D)?"
+    r"(?:T(?=[-+]?[0-9])(?:([-+]?[0-9]{1,14})H)?(?:([-+]?[0-9]{1,16})M)?"
     r"(?:([-+]?[0-9]{1,18})(?:[.,]([0-9]{0,9}))?S)?)?\z"
 )
 
@@ -30,25 +33,27 @@ def _group(text: Column, idx: int) -> Column:
     return F.regexp_extract(text, ISO_DURATION_PATTERN, idx)
 
 
-def _part(text: Column, idx: int, unit: int) -> Column:
-    """A numeric part times its unit in seconds; 0 when absent, NULL on overflow."""
-    value = F.coalesce(_group(text, idx).try_cast("bigint"), F.lit(0).cast("bigint"))
-    return value if unit == 1 else F.try_multiply(value, F.lit(unit).cast("bigint"))
+def _part(text: Column, idx: int) -> Column:
+    """A numeric part as bigint; 0 when absent."""
+    return F.coalesce(_group(text, idx).try_cast("bigint"), F.lit(0).cast("bigint"))
+
+
+def is_iso_duration(c: Column | str) -> Column:
+    """Whether the text is a valid ISO-8601 duration (NULL for NULL text)."""
+    text = F.col(c) if isinstance(c, str) else c
+    return text.rlike(ISO_DURATION_PATTERN)
 
 
 def iso_duration_seconds(c: Column | str) -> Column:
     """Whole seconds of an ISO-8601 duration text, floored; NULL when not valid."""
     text = F.col(c) if isinstance(c, str) else c
-    whole = F.try_add(F.try_add(_part(text, 2, 86400), _part(text, 3, 3600)),
-                      F.try_add(_part(text, 4, 60), _part(text, 5, 1)))
+    whole = _part(text, 2) * 86400 + _part(text, 3) * 3600 + _part(text, 4) * 60 + _part(text, 5)
     negate = _group(text, 1) == "-"
-    signed_whole = F.try_multiply(whole, F.when(negate, F.lit(-1)).otherwise(F.lit(1)).cast("bigint"))
+    signed_whole = F.when(negate, -whole).otherwise(whole)
     # A non-zero fraction carries the sign of its seconds number, then the overall sign; when
     # that is negative, flooring takes one more second off.
-    fraction_nonzero = F.rlike(_group(text, 6), F.lit("[1-9]"))
-    fraction_negative = _group(text, 5).startswith("-") != negate
-    carry = F.when(fraction_nonzero & fraction_negative, F.lit(-1)).otherwise(F.lit(0)).cast("bigint")
-    return F.when(text.rlike(ISO_DURATION_PATTERN), F.try_add(signed_whole, carry))
+    fraction_negative = F.rlike(_group(text, 6), F.lit("[1-9]")) & (_group(text, 5).startswith("-") != negate)
+    return F.when(is_iso_duration(text), signed_whole - fraction_negative.cast("bigint"))
 
 
 def add_duration_seconds(df: DataFrame, source: str = "travelDuration",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import epoch_day, format_epoch_utc, strip_time_suffix
-from farelens.functions.durations import iso_duration_seconds
+from farelens.functions.durations import is_iso_duration, iso_duration_seconds
 from farelens.functions.segments import (
     first_segment,
     split_segment_ints,
@@ -146,7 +146,7 @@ def normalized_complete_condition(raw: DataFrame) -> Column:
         & (first_segment("segmentsDepartureAirportCode") != "")
         & (first_segment("segmentsArrivalAirportCode") != "")
         & (F.length("fareBasisCode") >= 2)
-        & iso_duration_seconds("travelDuration").isNotNull()
+        & is_iso_duration("travelDuration")
     )
     return cond
 

@@ -85,25 +85,36 @@ def distinct_values(df: DataFrame, c: Column | str, name: str | None = None) ->
     return df.select(col.alias(name) if name else col).distinct()
 
 
+def _as_text_pairs(df: DataFrame) -> DataFrame:
+    """One (column index, value as text) row per input cell; a narrow, map-side expansion."""
+    pairs = [F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("v")) for i, c in enumerate(df.columns)]
+    return df.select(F.inline(F.array(*pairs)))
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """One row: the exact number of distinct non-NULL values of every column, same names.
 
-    Spark plans several distinct counts as one expanded aggregation with map-side
-    deduplication, so repeated values are combined before the shuffle.
+    Cells are unpivoted to (column, value) pairs, deduplicated (partially before the
+    shuffle, so repeated values never cross the network twice from one task) and counted per
+    column. The work is one shuffle of distinct pairs whatever the number of columns.
     """
-    return df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in df.columns])
+    per_column = (_as_text_pairs(df).where(F.col("v").isNotNull()).distinct()
+                  .groupBy("i").agg(F.count(F.lit(1)).alias("n")))
+    wide = per_column.agg(*[F.coalesce(F.max(F.when(F.col("i") == i, F.col("n"))), F.lit(0).cast("bigint")).alias(c)
+                            for i, c in enumerate(df.columns)])
+    return wide
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row per column: a HyperLogLog++ estimate of its distinct non-NULL values.
 
-    Sketches are a few kilobytes per column and merge across tasks, so the cost is one pass
-    with no shuffle of values. ``rsd`` is the relative standard deviation of the estimate.
+    Cells are unpivoted to (column, value) pairs and sketched per column, so each
+    aggregation buffer holds one sketch. Sketches merge across tasks: only one small sketch
+    per column and task is shuffled. ``rsd`` is the relative standard deviation.
     """
-    row = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in df.columns])
-    structs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("approx_distinct"))
-               for c in df.columns]
-    return _unpivot_structs(row, structs)
+    sketches = _as_text_pairs(df).groupBy("i").agg(F.approx_count_distinct("v", rsd).alias("n"))
+    names = F.array(*[F.lit(c) for c in df.columns])
+    return sketches.select(F.get(names, F.col("i")).alias("column"), F.col("n").cast("bigint").alias("approx_distinct"))
 
 
 def null_counts(df: DataFrame) -> DataFrame:

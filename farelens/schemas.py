@@ -140,6 +140,9 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
              for f in schema.fields if not _compatible(present[f.name], f.dataType)]
     if wrong:
         raise SchemaMismatch(f"incompatible columns: {', '.join(wrong)}")
+    if [f.name for f in df.schema.fields] == schema.fieldNames() and all(
+            present[f.name] == f.dataType for f in schema.fields):
+        return df
     cols = []
     for f in schema.fields:
         c = df[f.name]
@@ -148,5 +151,8 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
                 c = c.cast("string")
             else:
                 c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
+            c = c.alias(f.name)
+        # Unchanged columns pass through without an alias: an alias of every column would make
+        # the optimizer copy each multi-column constraint once per alias it substitutes.
+        cols.append(c)
     return df.select(*cols)
