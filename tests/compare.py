@@ -41,24 +41,37 @@ def _norm(v, digits: int):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_norm(x, 5))) for x in row)
 
 
-def normalized(rows, digits: int = 9) -> list[tuple]:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def normalized(rows, digits: int = 15) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
 
 
-def compare(spark_df, data_dir: str, sql: str, digits: int = 9) -> list[str]:
+def rows_match(got, expected, rel: float = 1e-9) -> list[str]:
+    """Differences between two row lists, order ignored and doubles compared relatively."""
+    g, e = normalized(got), normalized(expected)
+    problems = []
+    if len(g) != len(e):
+        problems.append(f"rows {len(g)} != {len(e)}")
+    bad = [(x, y) for x, y in zip(g, e) if not _close(x, y, rel)]
+    if bad:
+        problems.append(f"{len(bad)} differing rows, first: {bad[0]}")
+    return problems
+
+
+def compare(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> list[str]:
     """Differences between the Spark result and the DuckDB result (empty when they agree)."""
     problems = []
     cols, expected = duckdb_rows(data_dir, sql)
     if [c.lower() for c in spark_df.columns] != [c.lower() for c in cols]:
         problems.append(f"columns {spark_df.columns} != {cols}")
-    got = normalized([tuple(r) for r in spark_df.collect()], digits)
-    exp = normalized(expected, digits)
-    if len(got) != len(exp):
-        problems.append(f"rows {len(got)} != {len(exp)}")
-    bad = [(g, e) for g, e in zip(got, exp) if g != e]
-    if bad:
-        problems.append(f"{len(bad)} differing rows, first: {bad[0]}")
-    return problems
+    return problems + rows_match([tuple(r) for r in spark_df.collect()], expected, rel)
