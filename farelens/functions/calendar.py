@@ -35,8 +35,17 @@ def strip_time_suffix(c: Column | str) -> Column:
 
 def epoch_day(c: Column | str) -> Column:
     """Days since 1970-01-01 of an epoch-seconds text; NULL unless the text is one integer."""
+    return F.floor(epoch_seconds(c) / F.lit(86400)).try_cast("int")
+
+
+def epoch_seconds(c: Column | str) -> Column:
+    """An epoch-seconds text as bigint; NULL unless the whole text is one integer.
+
+    Lists of several epochs are rejected by a substring test before any cast is tried, since
+    a failing try-cast is far slower than a plain test.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.floor(col.try_cast("bigint") / F.lit(86400)).try_cast("int")
+    return F.when(~col.contains("|"), col.try_cast("bigint"))
 
 
 def format_epoch_utc(c: Column | str) -> Column:
@@ -45,7 +54,7 @@ def format_epoch_utc(c: Column | str) -> Column:
     Computed from the integer directly, so the result does not depend on the session zone.
     """
     col = F.col(c) if isinstance(c, str) else c
-    secs = col.try_cast("bigint")
+    secs = epoch_seconds(col)
     day = epoch_day(col)
     rem = secs - day.cast("bigint") * 86400
     text = F.format_string(

@@ -11,9 +11,11 @@ Numbers are limited to 13 digits of days, 14 of hours, 16 of minutes and 18 of s
 single pattern match and the arithmetic needs no overflow guards; the limits only exclude
 durations of hundreds of thousands of years.
 
-Only regular-expression extraction and integer arithmetic are used, so the conversion stays
-inside whole-stage code generation; no Python runs per row. The pattern itself enforces the
-"at least one part" rules with look-aheads, which keeps the expression tree small.
+The text is matched once per row: one ``regexp_replace`` rewrites a valid duration as its
+groups, and plain string and integer operations do the rest, all inside whole-stage code
+generation; no Python runs per row. The pattern itself enforces the "at least one part" rules
+with look-aheads. Filters should test ``is_iso_duration`` (one match) rather than the seconds,
+so a pushed-down filter does not evaluate the conversion a second time.
 """
 
 from __future__ import annotations
@@ -29,34 +31,60 @@ ISO_DURATION_PATTERN = (
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ISO_DURATION_PATTERN, idx)
-
-
-def _part(text: Column, idx: int) -> Column:
-    """A numeric part as bigint; 0 when absent."""
-    return F.coalesce(_group(text, idx).try_cast("bigint"), F.lit(0).cast("bigint"))
+# One pass of the pattern rewrites a valid duration as its six groups behind a marker that no
+# valid duration starts with; the groups are then taken apart with a plain split.
+_MARK = "\u0001"
+_PARTS = _MARK + "$1;$2;$3;$4;$5;$6"
 
 
 def is_iso_duration(c: Column | str) -> Column:
-    """Whether the text is a valid ISO-8601 duration (NULL for NULL text)."""
+    """Whether the text is a valid ISO-8601 duration (NULL for NULL text); one regex pass."""
     text = F.col(c) if isinstance(c, str) else c
     return text.rlike(ISO_DURATION_PATTERN)
 
 
-def iso_duration_seconds(c: Column | str) -> Column:
-    """Whole seconds of an ISO-8601 duration text, floored; NULL when not valid."""
-    text = F.col(c) if isinstance(c, str) else c
-    whole = _part(text, 2) * 86400 + _part(text, 3) * 3600 + _part(text, 4) * 60 + _part(text, 5)
-    negate = _group(text, 1) == "-"
+def _matched_groups(text: Column, rewritten: Column) -> Column:
+    """The six groups of a matched duration as ``array<string>``; NULL when not matched."""
+    matched = rewritten.startswith(_MARK) & ~text.startswith(_MARK)
+    return F.split(F.when(matched, F.substring(rewritten, 2, 1 << 20)), ";")
+
+
+def _seconds_from_groups(groups: Column) -> Column:
+    # Every group is '' or a signed run of digits, so a guarded plain cast never fails (a
+    # failing try-cast costs far more than the test).
+    def part(i: int) -> Column:
+        g = F.get(groups, i)
+        return F.when(g != "", g.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+
+    sign, seconds_text, fraction = F.get(groups, 0), F.get(groups, 4), F.get(groups, 5)
+    whole = part(1) * 86400 + part(2) * 3600 + part(3) * 60 + part(4)
+    negate = sign == "-"
     signed_whole = F.when(negate, -whole).otherwise(whole)
     # A non-zero fraction carries the sign of its seconds number, then the overall sign; when
     # that is negative, flooring takes one more second off.
-    fraction_negative = F.rlike(_group(text, 6), F.lit("[1-9]")) & (_group(text, 5).startswith("-") != negate)
-    return F.when(is_iso_duration(text), signed_whole - fraction_negative.cast("bigint"))
+    fraction_negative = (F.translate(fraction, "0", "") != "") & (seconds_text.startswith("-") != negate)
+    return F.when(groups.isNotNull(), signed_whole - fraction_negative.cast("bigint"))
+
+
+def iso_duration_seconds(c: Column | str) -> Column:
+    """Whole seconds of an ISO-8601 duration text, floored; NULL when not valid.
+
+    A self-contained expression for ad-hoc use. Inside one projection Spark may evaluate the
+    pattern once per reference; ``add_duration_seconds`` evaluates it once per row.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    return _seconds_from_groups(_matched_groups(text, F.regexp_replace(text, ISO_DURATION_PATTERN, _PARTS)))
 
 
 def add_duration_seconds(df: DataFrame, source: str = "travelDuration",
                          target: str = "travelDurationSeconds") -> DataFrame:
-    """Append ``target``, the whole seconds of the ISO-8601 text in ``source``."""
-    return df.withColumn(target, iso_duration_seconds(source))
+    """Append ``target``, the whole seconds of the ISO-8601 text in ``source``.
+
+    The match and the split are separate projection steps, which the optimizer keeps apart
+    because their results are used several times, so the pattern runs once per row.
+    """
+    text = F.col(source)
+    staged = df.withColumn("__iso_rewritten", F.regexp_replace(text, ISO_DURATION_PATTERN, _PARTS))
+    staged = staged.withColumn("__iso_groups", _matched_groups(text, F.col("__iso_rewritten")))
+    return (staged.withColumn(target, _seconds_from_groups(F.col("__iso_groups")))
+            .drop("__iso_rewritten", "__iso_groups"))

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import parse_date, weekday_name
-from farelens.functions.durations import iso_duration_seconds
+from farelens.functions.durations import is_iso_duration
 from farelens.functions.segments import first_segment, segment_sum, split_segments
 from farelens.functions.stats import flag_share, guarded_corr, sample_stddev
 from farelens.operators.cleaning import drop_duplicate_rows
 from farelens.operators.itineraries import (
     complete_itineraries,
     timed_airline_segments,
+    with_trip_seconds,
 )
 from farelens.operators.measures import grouped, most_frequent, rolling_mean, row_counts, sorted_head
 from farelens.operators.profiling import DEFAULT_ACCURACY, histogram
@@ -107,10 +108,9 @@ def flights_by_airline_sequence(raw: DataFrame) -> DataFrame:
 
 
 def _timed_sequences(raw: DataFrame) -> DataFrame:
-    secs = iso_duration_seconds("travelDuration")
-    names = split_segments("segmentsAirlineName")
-    return (raw.select(names.alias("segmentsAirlineNameArray"), secs.alias("travelDurationSeconds"))
-            .where(F.col("segmentsAirlineNameArray").isNotNull() & F.col("travelDurationSeconds").isNotNull()))
+    timed = with_trip_seconds(raw.where(F.col("segmentsAirlineName").isNotNull() & is_iso_duration("travelDuration")))
+    return timed.select(split_segments("segmentsAirlineName").alias("segmentsAirlineNameArray"),
+                        "travelDurationSeconds")
 
 
 def duration_by_airline_sequence(raw: DataFrame) -> DataFrame:
@@ -234,8 +234,8 @@ def fare_by_first_airline(raw: DataFrame) -> DataFrame:
 
 
 def duration_by_first_airline(raw: DataFrame) -> DataFrame:
-    return grouped(raw, [first_airline(raw).alias("AirlineName")],
-                   avg_travelDurationSeconds=F.avg(iso_duration_seconds("travelDuration")))
+    return grouped(with_trip_seconds(raw), [first_airline(raw).alias("AirlineName")],
+                   avg_travelDurationSeconds=F.avg("travelDurationSeconds"))
 
 
 def distance_by_cabin(raw: DataFrame) -> DataFrame:
@@ -252,8 +252,8 @@ def flights_by_equipment(raw: DataFrame) -> DataFrame:
 
 def flights_by_duration(raw: DataFrame, factor: int = 60) -> DataFrame:
     """Rows per trip seconds multiplied by ``factor`` (NULL durations are one group)."""
-    scaled = F.try_multiply(iso_duration_seconds("travelDuration"), F.lit(factor).cast("bigint"))
-    return row_counts(raw, [scaled.alias("travelDurationSeconds")])
+    scaled = F.try_multiply(F.col("travelDurationSeconds"), F.lit(factor).cast("bigint"))
+    return row_counts(with_trip_seconds(raw), [scaled.alias("travelDurationSeconds")])
 
 
 def flights_by_refundable(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import epoch_day, format_epoch_utc, strip_time_suffix
-from farelens.functions.durations import is_iso_duration, iso_duration_seconds
+from farelens.functions.durations import add_duration_seconds, is_iso_duration
 from farelens.functions.segments import (
     first_segment,
     split_segment_ints,
@@ -61,7 +61,7 @@ def segmented_array(raw: DataFrame, name: str) -> DataFrame:
 
 def with_trip_seconds(df: DataFrame) -> DataFrame:
     """Append ``travelDurationSeconds``, the ISO-8601 ``travelDuration`` in whole seconds."""
-    return df.withColumn("travelDurationSeconds", iso_duration_seconds("travelDuration"))
+    return add_duration_seconds(df, "travelDuration", "travelDurationSeconds")
 
 
 def normalize_itineraries(raw: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def normalize_itineraries(raw: DataFrame) -> DataFrame:
     airport is therefore the first stop). FareClass is the first character of the fare basis
     code and FareBasis the rest. Airline code, equipment and cabin stay unsplit.
     """
-    raw = conform_schema(raw, RAW)
+    raw = with_trip_seconds(conform_schema(raw, RAW))
     code = F.col("fareBasisCode")
     derived = {
         "searchDate": strip_time_suffix("searchDate"),
@@ -81,7 +81,6 @@ def normalize_itineraries(raw: DataFrame) -> DataFrame:
         "segmentsDepartureTime": format_epoch_utc("segmentsDepartureTimeEpochSeconds"),
         "segmentsArrivalTime": format_epoch_utc("segmentsArrivalTimeEpochSeconds"),
         "AirlineName": first_segment("segmentsAirlineName"),
-        "travelDurationSeconds": iso_duration_seconds("travelDuration"),
         "DepartureAirportCode": first_segment("segmentsDepartureAirportCode"),
         "ArrivalAirportCode": first_segment("segmentsArrivalAirportCode"),
         "FareClass": F.substring(code, 1, 1),
@@ -192,8 +191,9 @@ def timed_airline_segments(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
     Adds ``travelDurationSeconds`` and explodes the airline names, carrying ``keep``.
     """
-    timed = with_trip_seconds(segmented_array(raw, "segmentsAirlineNameArray")).where(
-        F.col("segmentsAirlineNameArray").isNotNull() & F.col("travelDurationSeconds").isNotNull())
+    timed = with_trip_seconds(segmented_array(
+        raw.where(F.col("segmentsAirlineName").isNotNull() & is_iso_duration("travelDuration")),
+        "segmentsAirlineNameArray"))
     return explode_airlines(timed, keep=("travelDurationSeconds", *keep))
 
 
