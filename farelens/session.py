@@ -1,13 +1,15 @@
 """Where jobs keep intermediate tables and streaming state.
 
 Jobs that cut lineage or keep streaming checkpoints write under the session's checkpoint
-folder, which a cluster points at shared storage (``spark.checkpoint.dir``). Only when a
-session has none (a local test session) is a fresh private folder created and set.
+folder (``spark.checkpoint.dir``), which every machine of a cluster must share. A local session
+without one gets a private folder; on a cluster its absence is an error, because each executor
+would otherwise write to its own disk.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -15,17 +17,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a private one only when none is set."""
+    """The session's checkpoint folder; a new private one only for a local session that has none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        else:
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="farelens-ckpt-"))
-        current = sc.getCheckpointDir()
-    return current
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+            folder = tempfile.mkdtemp(prefix="farelens-ckpt-")
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
