@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from farelens.llm.exchange import text_batches
 from farelens.llm.wordhash import NOT_ALPHANUMERIC, WordHasher, inside, runs
 
 WINDOW = 13
@@ -93,7 +94,7 @@ def _frequencies(docs: DataFrame, text: str, keys: dict[int, np.ndarray]) -> dic
         hasher = WordHasher(NOT_ALPHANUMERIC)
         tables = {n: _lookup(k) for n, k in keys.items()}
         totals = {n: np.zeros(len(k), np.int64) for n, k in keys.items()}
-        for batch in batches:
+        for batch in text_batches(batches, 0):
             hashes, firsts = hasher.column(batch.column(0))
             for n, known in keys.items():
                 grams = runs(hashes, n)
@@ -187,7 +188,7 @@ def _mark(docs: DataFrame, text: str, block, kept: list[str] | None) -> DataFram
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_ALPHANUMERIC)
-        for batch in batches:
+        for batch in text_batches(batches, len(names)):
             hashes, firsts = hasher.column(batch.column(len(names)))
             old = batch.column(names.index(FOUND)).to_pylist()
             if block is not None:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from farelens.llm.wordhash import text_buffer
 from farelens.session import new_work_dir
 
 U64 = np.uint64
@@ -31,12 +32,13 @@ def part_bounds(parts: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(parts)], U64)
 
 
-def pack(columns: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """One row per part with the rows of ``columns``, whose first is sorted and holds 64-bit keys.
+def pack(columns: list[np.ndarray], bounds: np.ndarray) -> pa.RecordBatch:
+    """One row per part with the rows of ``columns``, whose first is sorted and holds the 64-bit keys.
 
-    Bytes of equal weight stand together, so that leading zeros compress away.
+    ``bounds``: the first key of each part. Bytes of equal weight stand together, so that leading
+    zeros compress away.
     """
-    cuts = np.r_[np.searchsorted(columns[0], part_bounds(parts)), len(columns[0])]
+    cuts = np.r_[np.searchsorted(columns[0], bounds), len(columns[0])]
     full = np.flatnonzero(np.diff(cuts))
     blobs = [[np.ascontiguousarray(c[cuts[p]:cuts[p + 1]].view(np.uint8).reshape(-1, c.itemsize).T).tobytes()
               for p in full] for c in columns]
@@ -79,42 +81,44 @@ def write_array(folder: str, name: str, values: np.ndarray) -> None:
 
 
 class SortedStore:
-    """Sorted 64-bit keys in one file per part, with arrays of values beside them, mapped on first use."""
+    """Sorted 64-bit keys in one file per part, with arrays of values beside them, mapped on first use.
 
-    def __init__(self, folder: str, parts: int, values: tuple[str, ...] = ()):
-        self.folder, self.parts, self.values = folder, parts, values
+    ``sizes``: the number of keys of each part, if ranks among all keys are asked for.
+    """
+
+    def __init__(self, folder: str, bounds: np.ndarray, keys: str = "keys", values: tuple[str, ...] = (),
+                 sizes: np.ndarray | None = None):
+        self.folder, self.bounds, self.keys, self.values = folder, bounds, keys, values
+        self.ahead = np.zeros(len(bounds), np.int64) if sizes is None else np.r_[0, np.cumsum(sizes)[:-1]]
         self.maps: dict[str, np.ndarray] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"maps": {}}
 
     def array(self, name: str, part: int) -> np.ndarray:
+        """One part of the keys or values; empty where none was written."""
         at = f"{name}-{part}"
         if at not in self.maps:
             path = os.path.join(self.folder, f"{at}.npy")
-            full = os.path.exists(path)
-            self.maps[at] = np.load(path, mmap_mode="r") if full else np.zeros(0, U64)
+            self.maps[at] = np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, U64)
         return self.maps[at]
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """For sorted keys: which are stored, and their values (0 where a key is not stored)."""
-        found = np.zeros(len(keys), bool)
-        out: list[np.ndarray | None] = [None] * len(self.values)
-        cuts = np.r_[np.searchsorted(keys, part_bounds(self.parts)), len(keys)]
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For sorted keys: which are stored, their ranks, and their values (0 where a key is not stored)."""
+        found, rank = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        out = [np.zeros(len(keys), np.int64) for _ in self.values]
+        cuts = np.r_[np.searchsorted(keys, self.bounds), len(keys)]
         for part in np.flatnonzero(np.diff(cuts)).tolist():
-            here = slice(cuts[part], cuts[part + 1])
-            stored = self.array("keys", part)
+            stored = self.array(self.keys, part)
             if not len(stored):
                 continue
+            here = slice(cuts[part], cuts[part + 1])
             at = np.minimum(np.searchsorted(stored, keys[here]), len(stored) - 1)
             hit = stored[at] == keys[here]
-            found[here] = hit
-            for i, name in enumerate(self.values):
-                values = self.array(name, part)
-                if out[i] is None:
-                    out[i] = np.zeros(len(keys), values.dtype)
-                out[i][here][hit] = values[at[hit]]
-        return found, [np.zeros(len(keys)) if v is None else v for v in out]
+            found[here], rank[here] = hit, np.where(hit, self.ahead[part] + at, 0)
+            for values, name in zip(out, self.values):
+                values[here] = np.where(hit, self.array(name, part)[at], 0)
+        return found, rank, *out
 
 
 def by_part(packed: DataFrame, merge, schema: str) -> DataFrame:
@@ -126,6 +130,12 @@ def by_part(packed: DataFrame, merge, schema: str) -> DataFrame:
     return packed.groupBy("part").applyInArrow(merged, schema)
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches that have rows."""
-    return (batch for batch in batches if batch.num_rows)
+def text_batches(batches: Iterator[pa.RecordBatch], column: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most`` bytes of text (or one row), without empty ones."""
+    for batch in batches:
+        offsets = text_buffer(batch.column(column))[1]
+        row = 0
+        while row < batch.num_rows:
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1)
+            yield batch.slice(row, end - row)
+            row = end

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.exchange import (SortedStore, by_part, new_store, pack, packed_schema, part_count, rows_of,
-                                   unpack, write_array)
+from farelens.llm.exchange import (SortedStore, by_part, new_store, pack, packed_schema, part_bounds, part_count,
+                                   text_batches, unpack, write_array)
 from farelens.llm.wordhash import WordHasher, inside, mix, runs
 
 SPAN = 20
@@ -74,14 +74,14 @@ class _Places:
         return np.flatnonzero(np.repeat(found, np.diff(np.r_[changes, len(self.least)])) & self.fits)
 
 
-def _index_anchors(docs: DataFrame, folder: str, parts: int, span: int) -> None:
+def _index_anchors(docs: DataFrame, folder: str, bounds: np.ndarray, span: int) -> None:
     """Write the anchors that occur more than once."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=False)
-        for batch in rows_of(batches):
+        for batch in text_batches(batches, 0):
             keys, times = np.unique(_Places(hasher, batch.column(0), span).anchors(), return_counts=True)
-            yield pack([keys, np.minimum(times, 2).astype(np.uint8)], parts)
+            yield pack([keys, np.minimum(times, 2).astype(np.uint8)], bounds)
 
     def merge(part: int, table: pa.Table) -> pa.Table:
         keys, times = unpack(table["c0"], np.uint64), unpack(table["c1"], np.uint8)
@@ -96,12 +96,12 @@ def _index_anchors(docs: DataFrame, folder: str, parts: int, span: int) -> None:
     by_part(packed, merge, "n bigint").agg(F.sum("n")).collect()
 
 
-def _first_places(docs: DataFrame, store: SortedStore, parts: int, span: int) -> DataFrame:
+def _first_places(docs: DataFrame, store: SortedStore, bounds: np.ndarray, span: int) -> DataFrame:
     """Per document (id, tag): the places, as packed word numbers, that are the first of their words anywhere."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=False)
-        for batch in rows_of(batches):
+        for batch in text_batches(batches, 2):
             places = _Places(hasher, batch.column(2), span)
             at = places.repeated(store)
             ids, tags = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
@@ -113,7 +113,7 @@ def _first_places(docs: DataFrame, store: SortedStore, parts: int, span: int) ->
             order = np.lexsort((word, rank[doc], keys))
             order = order[np.r_[True, keys[order][1:] != keys[order][:-1]][:len(order)]]
             doc = doc[order]
-            yield pack([keys[order], ids[doc], tags[doc], word[order].astype(np.uint32)], parts)
+            yield pack([keys[order], ids[doc], tags[doc], word[order].astype(np.uint32)], bounds)
 
     def first(part: int, table: pa.Table) -> pa.Table:
         keys, ids, tags, word = (unpack(table[f"c{i}"], k) for i, k in enumerate((np.uint64, np.int64, np.int32, np.uint32)))
@@ -122,7 +122,7 @@ def _first_places(docs: DataFrame, store: SortedStore, parts: int, span: int) ->
         ids, tags, word = ids[order], tags[order], word[order]
         owner = mix(ids.view(np.uint64))
         order = np.argsort(owner)
-        return pa.Table.from_batches([pack([owner[order], ids[order], tags[order], word[order]], parts)])
+        return pa.Table.from_batches([pack([owner[order], ids[order], tags[order], word[order]], bounds)])
 
     def gather(part: int, table: pa.Table) -> pa.Table:
         ids, tags, word = (unpack(table[f"c{i}"], k) for i, k in ((1, np.int64), (2, np.int32), (3, np.uint32)))
@@ -150,17 +150,17 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     and get equal results. Other columns of ``docs`` are not needed and not returned.
     """
     spark = docs.sparkSession
-    parts = part_count(spark)
+    bounds = part_bounds(part_count(spark))
     folder = new_store(spark, "anchors")
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.hash("text").alias("tag"), "text")
-    _index_anchors(docs, folder, parts, span)
-    store = SortedStore(folder, parts)
-    joined = docs.join(_first_places(docs, store, parts, span), ["id", "tag"], "left")
+    _index_anchors(docs, folder, bounds, span)
+    store = SortedStore(folder, bounds)
+    joined = docs.join(_first_places(docs, store, bounds, span), ["id", "tag"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=False)
-        for batch in rows_of(batches):
+        for batch in text_batches(batches, 1):
             places = _Places(hasher, batch.column(1), span)
             firsts, n = places.firsts, len(places.hashes)
             copied = np.zeros(n, bool)

@@ -35,6 +35,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The values that ``mix`` made."""
+    back = U64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    x = (x ^ (x >> U64(32))) * back
+    x = (x ^ (x >> U64(32))) * back
+    return x ^ (x >> U64(32))
+
+
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of two neighbouring sequences from the hashes of each; order matters."""
     return mix(left * U64(0xA0761D6478BD642F) + right * U64(0xE7037ED1A0B428DB) + U64(1))
