@@ -8,7 +8,9 @@ from itertools import filterfalse
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 500_000
+MARKS = ".,"  # after letters they are tokens of their own
+LATIN_END = "\u0250"
 
 
 class TextEncoder:
@@ -27,6 +29,7 @@ class TextEncoder:
         self.by_word = by_word
         self.recent: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
+        self.marks = dict(zip(MARKS, self._ids(list(MARKS))))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -34,7 +37,7 @@ class TextEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember pieces: those that start with a space are the first of a text and lose it."""
-        fresh = []
+        fresh, marked = set(), []
         for piece in pieces:
             if piece in self.older:
                 self.recent[piece] = self.older[piece]
@@ -42,13 +45,23 @@ class TextEncoder:
                 self.recent[piece] = b""
             elif not piece or piece[-1].isspace():
                 self.recent[piece] = None
+            elif piece[-1] in MARKS and piece[:-1].isalpha() and max(piece) < LATIN_END:
+                marked.append(piece)
+                if piece[:-1] not in self.recent:
+                    fresh.add(piece[:-1])
             else:
-                fresh.append(piece)
-        texts = [p[1:] if p[0] == " " else p if p[0] == "\n" else " " + p for p in fresh]
-        self.recent.update(zip(fresh, self._ids(texts)))
+                fresh.add(piece)
+        order = list(fresh)
+        texts = [p[1:] if p[0] == " " else p if p[0] == "\n" else " " + p for p in order]
+        self.recent.update(zip(order, self._ids(texts)))
+        for piece in marked:
+            self.recent[piece] = self.recent[piece[:-1]] + self.marks[piece[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        distinct = list(dict.fromkeys(texts))
+        if len(distinct) < len(texts):
+            return list(map(dict(zip(distinct, self.encode(distinct))).__getitem__, texts))
         if not self.by_word:
             return self._ids(texts)
         cut = [(" " + text).replace("\n", " \n").split(" ") for text in texts]
