@@ -3,10 +3,10 @@
 Texts are compared by their sets of word shingles. Equal sets are merged before anything else, so
 a text that was copied a million times takes part once. For each remaining set, many universal
 hash functions are minimised over its shingles; sets that agree in a whole band of minima meet in
-a bucket. A bucket does not emit all pairs: each member is paired with one leader and with its
-next neighbours in an order that differs from bucket to bucket. Pairs whose signatures agree well
-enough are confirmed on the full sets, and confirmed links are joined into components. Buckets
-that still hold several components are dealt again in a new order, until that adds no link.
+a bucket. A bucket does not emit all pairs: each member is paired with one leader. Pairs whose
+signatures agree well enough are confirmed on the full sets, and confirmed links are joined into
+components. Members of buckets that still hold several components meet other leaders and their
+next neighbours, until that adds no link.
 
 With 32 bands of 4 minima, two sets of similarity 0.75 miss every common bucket with a
 probability of 5 in a million.
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm.components import connected_components
-from farelens.llm.exchange import text_batches
+from farelens.llm.exchange import (SortedStore, by_part, new_store, pack, packed_schema, part_bounds, part_count,
+                                   text_batches, unpack, write_array)
 from farelens.llm.tables import save
 from farelens.llm.wordhash import WordHasher, inside, join_hashes, mix, runs
 
@@ -92,23 +93,24 @@ def _sketch(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs to test: in each bucket with several components, members with the leader and their next neighbours.
+    """Pairs to test in buckets that hold several components. ``members``: bucket, node, root.
 
-    ``members``: bucket, node, root. A large bucket is ordered in shares of bounded size, which its
-    leader connects.
+    First each member meets its bucket's leader. The order that makes leaders is the same in all
+    buckets, so copies of one text mostly meet the same few. Later turns take another order and add
+    the next neighbours. A large bucket is ordered in shares of bounded size, which its leader
+    connects.
     """
-    place = F.xxhash64("node", "bucket", F.lit(turn))
-    members = members.withColumn("place", place)
+    members = members.withColumn("place", F.xxhash64("node", F.lit(turn)))
     buckets = members.groupBy("bucket").agg(F.min(F.struct("place", "node", "root")).alias("leader"),
                                             F.count("*").alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
     members = members.join(buckets.where("a <> b").drop("a", "b"), "bucket")
-    share = F.pmod("place", F.ceil(F.col("n") / SUB_BUCKET))
-    order = Window.partitionBy("bucket", share).orderBy("place")
-    near = [F.lead(F.struct("node", "root"), i).over(order) for i in range(1, NEIGHBOURS + 1)]
-    others = members.select("node", "root", F.array(F.struct("leader.node", "leader.root"), *near).alias("others"))
-    others = others.select("node", "root", F.explode("others").alias("other"))
-    others = others.where("other.root <> root")
-    return others.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+    others = [F.struct("leader.node", "leader.root")]
+    if turn:
+        order = Window.partitionBy("bucket", F.pmod("place", F.ceil(F.col("n") / SUB_BUCKET))).orderBy("place")
+        others += [F.lead(F.struct("node", "root"), i).over(order) for i in range(1, NEIGHBOURS + 1)]
+    pairs = members.select("node", "root", F.array(*others).alias("others")).select("node", "root", F.explode("others").alias("other"))
+    pairs = pairs.where("other.root <> root")
+    return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -125,14 +127,43 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _row_keys(ids: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    return join_hashes(ids.view(np.uint64), tags.astype(np.int64).view(np.uint64))
+
+
+def _store_rows(rows: DataFrame) -> SortedStore:
+    """The (doc_id, tag) of ``rows`` in files that workers can look them up in."""
+    spark = rows.sparkSession
+    folder, bounds = new_store(spark, "wanted"), part_bounds(part_count(spark))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pack([np.unique(_row_keys(*(c.to_numpy() for c in batch.columns)))], bounds)
+
+    def merge(part: int, table: pa.Table) -> pa.Table:
+        keys = np.unique(unpack(table["c0"], np.uint64))
+        write_array(folder, f"keys-{part}", keys)
+        return pa.table({"n": pa.array([len(keys)], pa.int64())})
+
+    by_part(rows.select("doc_id", "tag").mapInArrow(send, packed_schema(1)), merge, "n bigint").agg(F.sum("n")).collect()
+    return SortedStore(folder, bounds)
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, owners: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """Pairs that reach the similarity on their full shingle sets, which only the texts in question are cut into again."""
+    """Pairs that reach the similarity on their full shingle sets.
+
+    Only the texts in question are cut into shingles again, where they are read.
+    """
+    wanted = _store_rows(owners.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in text_batches(batches, 1):
-            sets = [members.tobytes() for members in shingle_sets(hasher, batch.column(1), shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "members"])
+        for batch in text_batches(batches, 2):
+            keys, back = np.unique(_row_keys(*(batch.column(i).to_numpy() for i in (0, 1))), return_inverse=True)
+            texts = batch.column(2).filter(pa.array(wanted.find(keys)[0][back]))
+            sets = [members for members in shingle_sets(hasher, texts, shingle) if len(members)]
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_key, sets), pa.int64()), pa.array([m.tobytes() for m in sets], pa.binary())],
+                                             ["node", "members"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,9 +176,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, owners: DataFrame, shingle: in
                 passed.append(100 * common >= similarity * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(passed))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.join(owners.join(wanted, "node"), ["doc_id", "tag"]).select("node", "text")
-    sets = texts.mapInArrow(cut, "node bigint, members binary")
+    sets = save(docs.mapInArrow(cut, "node bigint, members binary"), "members").dropDuplicates(["node"])
     one, two = (sets.select(F.col("node").alias(name), F.col("members").alias(f"m{name}")) for name in "ab")
     return pairs.join(one, "a").join(two, "b").select("a", "b", "ma", "mb").mapInArrow(confirm, "a bigint, b bigint")
 
