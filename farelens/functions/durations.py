@@ -1,15 +1,12 @@
 """ISO-8601 durations as whole seconds, evaluated as native Spark expressions.
 
 The grammar is ``[±]P[nD][T[nH][nM][n[.f]S]]``: letters in either case, each number with an
-optional sign, a fraction of up to nine digits after ``.`` or ``,``, at least one part after
+optional sign, a fraction after ``.`` or ``,``, at least one part after
 ``P`` and, when ``T`` is present, at least one part after ``T``. Weeks, months, years and
 surrounding spaces are not part of it. The exact total is floored to whole seconds, so
 ``PT-0.5S`` is -1. Anything else, NULL included, gives NULL instead of an error.
 
-Numbers are limited to 13 digits of days, 14 of hours, 16 of minutes and 18 of seconds
-(longer ones give NULL). Within those limits no total can overflow 64 bits, so validity is a
-single pattern match and the arithmetic needs no overflow guards; the limits only exclude
-durations of hundreds of thousands of years.
+Numbers may have any number of digits. A duration whose seconds do not fit 64 bits gives NULL.
 
 The text is matched once per row: one ``regexp_replace`` rewrites a valid duration as its
 groups, and plain string and integer operations do the rest, all inside whole-stage code
@@ -25,9 +22,9 @@ from pyspark.sql import functions as F
 
 # Groups: 1 overall sign, 2 days, 3 hours, 4 minutes, 5 seconds, 6 fraction of a second.
 ISO_DURATION_PATTERN = (
-    r"(?i)^([-+]?)P(?=[-+]?[0-9]|T)(?:([-+]?[0-9]{1,13})D)?"
-    r"(?:T(?=[-+]?[0-9])(?:([-+]?[0-9]{1,14})H)?(?:([-+]?[0-9]{1,16})M)?"
-    r"(?:([-+]?[0-9]{1,18})(?:[.,]([0-9]{0,9}))?S)?)?\z"
+    r"(?i)^([-+]?)P(?=[-+]?[0-9]|T)(?:([-+]?[0-9]+)D)?"
+    r"(?:T(?=[-+]?[0-9])(?:([-+]?[0-9]+)H)?(?:([-+]?[0-9]+)M)?"
+    r"(?:([-+]?[0-9]+)(?:[.,]([0-9]*))?S)?)?\z"
 )
 
 
@@ -38,32 +35,35 @@ _PARTS = _MARK + "$1;$2;$3;$4;$5;$6"
 
 
 def is_iso_duration(c: Column | str) -> Column:
-    """Whether the text is a valid ISO-8601 duration (NULL for NULL text); one regex pass."""
+    """Whether the text is a valid ISO-8601 duration whose seconds fit 64 bits (NULL for NULL text).
+
+    Up to 16 characters no number is large enough to overflow, and one pattern match decides.
+    """
     text = F.col(c) if isinstance(c, str) else c
-    return text.rlike(ISO_DURATION_PATTERN)
+    return text.rlike(ISO_DURATION_PATTERN) & ((F.length(text) <= 16) | iso_duration_seconds(text).isNotNull())
 
 
 def _matched_groups(text: Column, rewritten: Column) -> Column:
     """The six groups of a matched duration as ``array<string>``; NULL when not matched."""
     matched = rewritten.startswith(_MARK) & ~text.startswith(_MARK)
-    return F.split(F.when(matched, F.substring(rewritten, 2, 1 << 20)), ";")
+    return F.split(F.when(matched, F.substring(rewritten, 2, (1 << 31) - 1)), ";")
 
 
 def _seconds_from_groups(groups: Column) -> Column:
-    # Every group is '' or a signed run of digits, so a guarded plain cast never fails (a
-    # failing try-cast costs far more than the test).
-    def part(i: int) -> Column:
+    # Every group is '' or a signed run of digits, so only a number beyond 64 bits fails the cast.
+    def part(i: int, unit: int) -> Column:
         g = F.get(groups, i)
-        return F.when(g != "", g.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+        number = F.when(g != "", g.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+        return F.try_multiply(number, F.lit(unit).cast("bigint"))
 
     sign, seconds_text, fraction = F.get(groups, 0), F.get(groups, 4), F.get(groups, 5)
-    whole = part(1) * 86400 + part(2) * 3600 + part(3) * 60 + part(4)
+    whole = F.try_add(F.try_add(part(1, 86400), part(2, 3600)), F.try_add(part(3, 60), part(4, 1)))
     negate = sign == "-"
-    signed_whole = F.when(negate, -whole).otherwise(whole)
+    signed_whole = F.when(negate, F.try_subtract(F.lit(0).cast("bigint"), whole)).otherwise(whole)
     # A non-zero fraction carries the sign of its seconds number, then the overall sign; when
     # that is negative, flooring takes one more second off.
     fraction_negative = (F.translate(fraction, "0", "") != "") & (seconds_text.startswith("-") != negate)
-    return F.when(groups.isNotNull(), signed_whole - fraction_negative.cast("bigint"))
+    return F.when(groups.isNotNull(), F.try_subtract(signed_whole, fraction_negative.cast("bigint")))
 
 
 def iso_duration_seconds(c: Column | str) -> Column:

@@ -263,13 +263,16 @@ def flights_by_refundable(raw: DataFrame) -> DataFrame:
 # Over complete raw rows ---------------------------------------------------------------------
 
 def leg_totals(raw: DataFrame) -> DataFrame:
-    """Per leg: mean and sum of both fares and of trip seconds, over complete rows."""
+    """Per leg: mean and sum of both fares and of trip seconds, over complete rows.
+
+    A sum of seconds beyond 64 bits is NULL.
+    """
     c = complete_itineraries(raw)
     return grouped(c, ["legId"],
                    meanBaseFare=F.avg("baseFare"), totalBaseFare=F.sum("baseFare"),
                    meanTotalFare=F.avg("totalFare"), totalTotalFare=F.sum("totalFare"),
                    meanTravelDuration=F.avg("travelDurationSeconds"),
-                   totalTravelDuration=F.sum("travelDurationSeconds"))
+                   totalTravelDuration=F.try_sum("travelDurationSeconds"))
 
 
 def leg_medians(raw: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:

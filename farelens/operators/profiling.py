@@ -105,16 +105,16 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return wide
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row per column: a HyperLogLog++ estimate of its distinct non-NULL values.
+def approx_distinct_counts(df: DataFrame, log_size: int = 14) -> DataFrame:
+    """One row per column: an estimate of its distinct non-NULL values, 0 where it has none.
 
-    Cells are unpivoted to (column, value) pairs and sketched per column, so each
-    aggregation buffer holds one sketch. Sketches merge across tasks: only one small sketch
-    per column and task is shuffled. ``rsd`` is the relative standard deviation.
+    Every column is summed up in a HyperLogLog sketch of 2**``log_size`` registers (a relative
+    error of about 1% by default) in one aggregation; each task sends one sketch per column.
     """
-    sketches = _as_text_pairs(df).groupBy("i").agg(F.approx_count_distinct("v", rsd).alias("n"))
-    names = F.array(*[F.lit(c) for c in df.columns])
-    return sketches.select(F.get(names, F.col("i")).alias("column"), F.col("n").cast("bigint").alias("approx_distinct"))
+    sketches = df.agg(*(F.hll_sketch_agg(F.col(c).cast("string"), F.lit(log_size)).alias(f"s{i}") for i, c in enumerate(df.columns)))
+    rows = (F.struct(F.lit(c).alias("column"), F.coalesce(F.hll_sketch_estimate(f"s{i}"), F.lit(0)).cast("bigint").alias("approx_distinct"))
+            for i, c in enumerate(df.columns))
+    return sketches.select(F.inline(F.array(*rows)))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -158,8 +158,8 @@ def histogram(df: DataFrame, c: str, bins: int = 10) -> DataFrame:
     # aggregate, so the input is scanned once and the two branches reuse its shuffle.
     values = (df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
               .groupBy("x").agg(F.count(F.lit(1)).alias("n")))
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).where(
-        F.col("lo").isNotNull()).withColumn("__one", F.lit(1))
+    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.sum("n").alias("rows")).where(
+        F.col("rows") > 0).withColumn("__one", F.lit(1))
     width = F.col("hi") - F.col("lo")
     binned = (values.withColumn("__one", F.lit(1)).join(F.broadcast(bounds), "__one")
               .select(F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width * bins),

@@ -1,6 +1,6 @@
 import pytest
 
-from farelens.functions.durations import iso_duration_seconds
+from farelens.functions.durations import is_iso_duration, iso_duration_seconds
 
 CASES = [
     ("PT2H29M", 8940), ("PT45M", 2700), ("PT90M", 5400), ("pt1h", 3600),
@@ -10,7 +10,9 @@ CASES = [
     ("-PT1.5S", -2), ("-PT-1.5S", 1),
     ("P", None), ("PT", None), ("P1DT", None), ("P1W", None), ("P1M", None), ("P1Y", None),
     (" PT1H", None), ("PT1H ", None), ("PT1H\n", None), ("", None), (None, None), ("PTH", None),
-    ("1H", None), ("PT1.1234567891S", None), ("P9999999999999999999D", None),
+    ("1H", None), ("PT1.1234567891S", 1), ("PT000000000000001H", 3600), ("PT0000000000000000000000000090S", 90),
+    ("P9999999999999999999D", None), ("P106751991167301D", None), ("P106751991167300D", 9223372036854720000),
+    ("PT9223372036854775807S", 9223372036854775807), ("PT9223372036854775808S", None), ("PT9223372036854775807S1M", None),
 ]
 
 
@@ -18,6 +20,8 @@ def test_iso_duration_vectors(spark):
     df = spark.createDataFrame([(t,) for t, _ in CASES], "t string")
     got = [r[0] for r in df.select(iso_duration_seconds("t")).collect()]
     assert got == [e for _, e in CASES]
+    valid = [r[0] for r in df.select(is_iso_duration("t")).collect()]
+    assert valid == [None if t is None else e is not None for t, e in CASES]
 
 
 @pytest.mark.parametrize("text,minutes", [("PT2H29M", 149), ("P1DT3H", 1620), ("-PT6H3M", -363)])
