@@ -14,4 +14,4 @@ def test_stages_take_effect(spark, sf_dir):
     assert counts == sorted(counts, reverse=True) and counts[-1] > .7 * counts[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir)
     assert packed.select("doc_id").distinct().count() == counts[-1]
-    assert sorted(docs.toPandas().doc_id.diff().dropna().unique().tolist())[0] != 0
+    assert docs.select("doc_id").distinct().count() == counts[-1]
