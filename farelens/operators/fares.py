@@ -182,6 +182,10 @@ def flights_by_route(raw: DataFrame) -> DataFrame:
     return row_counts(raw, ["startingAirport", "destinationAirport"])
 
 
+def fares_by_route(raw: DataFrame) -> DataFrame:
+    return grouped(raw, ["startingAirport", "destinationAirport"], avg_baseFare=F.avg("baseFare"), avg_totalFare=F.avg("totalFare"))
+
+
 # By calendar --------------------------------------------------------------------------------
 
 def fare_by_flight_date(raw: DataFrame) -> DataFrame:

@@ -178,6 +178,12 @@ def flights_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.flights_by_route(raw)
 
 
+def fares_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean base and total fare per directed pair of starting and destination airport."""
+    raw = load_itineraries(spark, data_dir)
+    return fares.fares_by_route(raw)
+
+
 def fare_by_flight_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean total fare by flight date."""
     raw = load_itineraries(spark, data_dir)
