@@ -3,7 +3,7 @@
 An itinerary stores one value per flight segment in a single text field, joined by ``||``.
 Splitting keeps empty tokens ('' stays '') and NULL text stays NULL. Numeric lists are cast
 as whole arrays with ``try_cast``, so a token that is not a plain integer (such as ``None``)
-becomes a NULL element while length and order are kept.
+becomes a NULL element while length and order are kept. Spaces around an integer and a plus sign are read over.
 """
 
 from __future__ import annotations
@@ -45,5 +45,5 @@ def segment_sum(c: Column | str) -> Column:
     """Sum of the integer tokens of a per-segment list; NULL if any token is not an integer."""
     ints = split_segment_longs(c)
     return F.when(F.exists(ints, lambda x: x.isNull()), F.lit(None).cast("bigint")).otherwise(
-        F.aggregate(ints, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+        F.aggregate(ints, F.lit(0).cast("bigint"), lambda acc, x: F.try_add(acc, x))
     )

@@ -3,22 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Choose and reorder columns."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Remove every column with one of the given names."""
-    return df.drop(*cols)
-
-
 def prefix_columns(df: DataFrame, cols: Iterable[str], prefix: str) -> DataFrame:
     """Rename ``cols`` to ``prefix + name``, typically ahead of a join."""
     return df.withColumnsRenamed({c: prefix + c for c in cols})
@@ -38,22 +29,22 @@ def retype_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns(changes)
 
 
-def filter_flag(df: DataFrame, flag: str) -> DataFrame:
-    """Rows whose boolean ``flag`` is true; NULL and false are dropped."""
-    return df.where(F.col(flag))
+def scale_column(df: DataFrame, c: str, factor: Decimal, decimals: int) -> DataFrame:
+    """``c``, a double, multiplied by ``factor`` and rounded to ``decimals``, halves away from zero.
 
+    The product is that of the number as it is written, in decimal arithmetic: 10.1 times 0.85 is
+    exactly 8.585 and gives 8.59. NULL, NaN, infinite values and those of 1e30 or more, which no
+    decimal type holds, are multiplied as doubles.
+    """
+    x = F.col(c)
+    size = F.abs(x)
 
-def filter_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Rows where every one of ``cols`` is non-NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
+    def exact(kind: str) -> Column:
+        return F.round(x.try_cast(kind) * F.lit(factor), decimals).cast("double")
 
-def filter_missing(df: DataFrame, c: str) -> DataFrame:
-    """Rows where ``c`` is NULL."""
-    return df.where(F.col(c).isNull())
+    # From 1e14 on a double has fewer than four decimals.
+    return df.withColumn(c, F.when(size < 1e14, exact("decimal(34,20)")).when(size < 1e30, exact("decimal(34,4)"))
+                         .otherwise(x * F.lit(float(factor))))
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

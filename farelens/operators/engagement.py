@@ -9,10 +9,49 @@ from farelens.functions.stats import guarded_corr
 from farelens.operators.measures import grouped, row_counts, sorted_head
 
 
-def engagement_by_profile(merged: DataFrame) -> DataFrame:
-    """Mean likes and comments per profile name over merged post-profile rows."""
-    return grouped(merged, ["profile_name"], avg_likes=F.avg("numbr_likes"),
-                   avg_comments=F.avg("number_comments"))
+def engagement_by_profile(posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Mean likes and comments per profile name over posts joined to every record of their profile.
+
+    Posts are summed up per profile before the join, so a profile with very many posts joins as one row.
+    """
+    sums = grouped(posts, ["profile_id"], likes=F.sum("numbr_likes"), n_likes=F.count("numbr_likes"),
+                   comments=F.sum("number_comments"), n_comments=F.count("number_comments"))
+    return grouped(sums.join(profiles.select("profile_id", "profile_name"), "profile_id"), ["profile_name"],
+                   avg_likes=F.try_divide(F.sum("likes"), F.sum("n_likes")),
+                   avg_comments=F.try_divide(F.sum("comments"), F.sum("n_comments")))
+
+
+def _latest(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the record with the highest ``sid`` per ``key``."""
+    newest = records.groupBy(key).agg(F.max(F.struct("sid", *columns)).alias("newest"))
+    return newest.select(key, *[F.col("newest")[c].alias(c) for c in columns])
+
+
+def engagement_rate(posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Mean likes plus comments per hundred followers, from the latest record of each post and profile.
+
+    Profiles without posts and posts without a known profile are left out; the rate is NULL where
+    a mean is missing or the profile has no followers.
+    """
+    per_profile = grouped(_latest(posts, "post_id", ["profile_id", "numbr_likes", "number_comments"]), ["profile_id"],
+                          posts=F.count(F.lit(1)), avg_likes=F.avg("numbr_likes"), avg_comments=F.avg("number_comments"))
+    known = _latest(profiles.where(F.col("profile_id").isNotNull()), "profile_id", ["profile_name", "followers"])
+    rate = F.when(F.col("followers") > 0, (F.col("avg_likes") + F.col("avg_comments")) * 100 / F.col("followers"))
+    return known.join(per_profile, "profile_id").select(
+        "profile_id", "profile_name", "followers", "posts", "avg_likes", "avg_comments", rate.alias("engagement_rate"))
+
+
+HASHTAG = r"#([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{M}_]*)"
+
+
+def hashtag_engagement(posts: DataFrame) -> DataFrame:
+    """Posts per hashtag of their captions, whatever its case, with their mean likes and comments.
+
+    A post counts once per hashtag however often it repeats it.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("description", F.lit(HASHTAG), F.lit(1)), F.lower))
+    used = posts.where(F.col("description").contains("#")).select("numbr_likes", "number_comments", F.explode(tags).alias("hashtag"))
+    return grouped(used, ["hashtag"], posts=F.count(F.lit(1)), avg_likes=F.avg("numbr_likes"), avg_comments=F.avg("number_comments"))
 
 
 def engagement_by_record(merged: DataFrame) -> DataFrame:

@@ -74,27 +74,28 @@ def join_lookup(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str]
     return left.join(lookup, key, "inner")
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, hot_keys: DataFrame,
-                salt_of: Sequence[str], salts: int = 16) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, salt_of: Sequence[str], min_share: float = 0.01,
+                salts: int = 16) -> DataFrame:
     """Inner join on ``key`` that spreads the rows of hot keys over ``salts`` tasks.
 
-    ``hot_keys`` holds one column ``key`` listing keys known to be hot; it must be small (for
-    instance the keys above a fixed share of rows, of which there can be at most 1 / share),
-    and is broadcast. Left rows of a hot key get a salt from a hash of ``salt_of`` columns, so
-    retries give the same salt; right rows of a hot key are repeated once per salt. Other keys
-    keep salt 0 and are not repeated.
+    Hot keys hold at least ``min_share`` of the left rows, so there are at most 1 / ``min_share``
+    of them, few enough to broadcast. Left rows of a hot key get a salt from a hash of the
+    ``salt_of`` columns, so retries give the same salt; right rows of a hot key are repeated once
+    per salt. Other keys keep salt 0 and are not repeated.
     """
-    hot = F.broadcast(hot_keys.select(F.col(key).alias("__hot_key")).distinct())
-    lh = left.join(hot, left[key] == F.col("__hot_key"), "left")
-    lh = lh.withColumn("__salt", F.when(F.col("__hot_key").isNotNull(),
-                                        F.pmod(F.xxhash64(*salt_of), F.lit(salts)).cast("int"))
-                      .otherwise(F.lit(0)))
-    rh = right.join(hot, right[key] == F.col("__hot_key"), "left")
-    rh = rh.withColumn("__salt", F.explode(F.when(F.col("__hot_key").isNotNull(),
-                                                  F.sequence(F.lit(0), F.lit(salts - 1)))
-                                            .otherwise(F.array(F.lit(0)))))
-    out = lh.drop("__hot_key").join(rh.drop("__hot_key"), [key, "__salt"], "inner")
-    return out.drop("__salt")
+    hot = F.broadcast(hot_keys(left, key, min_share).select(F.col(key).alias("__hot_key")))
+    is_hot = F.col("__hot_key").isNotNull()
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*salt_of), F.lit(salts)).cast("int")).otherwise(F.lit(0))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted = left.join(hot, left[key] == F.col("__hot_key"), "left").withColumn("__salt", salt).drop("__hot_key")
+    repeated = right.join(hot, right[key] == F.col("__hot_key"), "left").withColumn("__salt", F.explode(copies)).drop("__hot_key")
+    return salted.join(repeated, [key, "__salt"], "inner").drop("__salt")
+
+
+def salted_merge(posts: DataFrame, profiles: DataFrame, key: str = "profile_id") -> DataFrame:
+    """``merge_drop_clashes`` for posts of which a few profiles own large shares."""
+    joined = salted_join(posts.drop(*CLASHING), profiles.drop(*CLASHING), key, ["post_id", "numbr_likes", "number_comments"])
+    return joined.select(key, *MERGED_POST_COLUMNS, *MERGED_PROFILE_COLUMNS)
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:

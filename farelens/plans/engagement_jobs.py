@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import cleaning, engagement, joins, profiling
-from farelens.sources.tables import load_posts, load_profiles
+from farelens.sources.tables import load_hot_posts, load_posts, load_profiles
 
 ENGAGEMENT_COLUMNS = ["numbr_likes", "number_comments"]
 
@@ -43,7 +43,7 @@ def join_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean likes and comments per profile name over merged posts and profiles."""
-    return engagement.engagement_by_profile(merged_posts_profiles(spark, data_dir))
+    return engagement.engagement_by_profile(load_posts(spark, data_dir), load_profiles(spark, data_dir))
 
 
 def engagement_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +99,18 @@ def summary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of NULLs in every post column, as one wide row."""
     return profiling.null_counts(load_posts(spark, data_dir))
+
+
+def engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement per follower of every profile, by the latest records."""
+    return engagement.engagement_rate(load_posts(spark, data_dir), load_profiles(spark, data_dir))
+
+
+def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, mean likes and mean comments per hashtag."""
+    return engagement.hashtag_engagement(load_posts(spark, data_dir))
+
+
+def salted_merge_posts_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts of a table with very active profiles joined to profile records (14 columns)."""
+    return joins.salted_merge(load_hot_posts(spark, data_dir), load_profiles(spark, data_dir))

@@ -11,57 +11,71 @@ exporters write it). With the default, empty text and NULL cannot be told apart
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farelens.operators import itineraries, joins
 from farelens.schemas import MERGED, MERGED_FULL, NORM, POSTS, PROFILES, RAW, conform_schema
 from farelens.sources import files
 
 
-def read_itinerary_csv(spark: SparkSession, path: str, *, null_value: str = "",
+def read_itinerary_csv(spark: SparkSession, path: str, *, null_value: str = "", multi_line: bool = False,
                        sampling_ratio: float = 1.0) -> DataFrame:
-    """Headed comma-separated itinerary files, types inferred, then checked against the schema.
+    """Headed comma-separated itinerary files in any column order, checked against the schema.
 
-    Fails on the driver when a named column is missing or holds an incompatible type.
+    Types are inferred first; a missing column or one that holds values of an incompatible type,
+    such as words for a number, raises ``SchemaMismatch``. The rows are then read with the declared
+    types, so text stays as it is in the file (``0012``, ``2026-03-05T10:00:00``).
     """
-    raw = files.read_csv_inferred(spark, path, null_value=null_value, sampling_ratio=sampling_ratio)
-    return conform_schema(raw, RAW)
+    found = files.read_csv_inferred(spark, path, multi_line=multi_line, null_value=null_value, sampling_ratio=sampling_ratio)
+    declared = {f.name: f for f in RAW.fields}
+    doubtful = [f.name for f in found.schema.fields
+                if f.name in declared and isinstance(f.dataType, StringType) and declared[f.name].dataType != f.dataType]
+    if doubtful:  # a column without any value is inferred as text, too
+        filled = found.agg(*[F.count(c).alias(c) for c in doubtful]).first()
+        found = found.withColumns({c: F.lit(None).cast(declared[c].dataType) for c in doubtful if not filled[c]})
+    conform_schema(found, RAW)
+    as_declared = StructType([declared.get(f.name, StructField(f.name, StringType())) for f in found.schema.fields])
+    return conform_schema(files.read_csv_typed(spark, path, as_declared, multi_line=multi_line, null_value=null_value), RAW)
 
 
 def segment_itinerary_files(spark: SparkSession, raw_path: str, out_path: str, *,
-                            null_value: str = "") -> DataFrame:
+                            null_value: str = "", multi_line: bool = False) -> DataFrame:
     """Read itinerary CSV, segment it, and write the segmented table as Parquet.
 
     Arrays cannot travel in CSV, so the segmented table is written as Parquet, one file per
-    input split; no shuffle is involved.
+    input split; no shuffle is involved. ``multi_line`` is for text fields that hold newlines.
     """
-    seg = itineraries.segment_itineraries(read_itinerary_csv(spark, raw_path, null_value=null_value))
+    seg = itineraries.segment_itineraries(read_itinerary_csv(spark, raw_path, null_value=null_value, multi_line=multi_line))
     files.write_table(seg, out_path)
     return files.read_table(spark, out_path)
 
 
-def normalize_itinerary_files(spark: SparkSession, raw_path: str, out_path: str, *,
-                              null_value: str = "", single_file: bool = True) -> DataFrame:
-    """Read itinerary CSV with inferred types, normalize it and write one headed CSV file.
+def normalize_itinerary_files(spark: SparkSession, raw_path: str, out_path: str, *, null_value: str = "",
+                              multi_line: bool = False, single_file: bool = True) -> DataFrame:
+    """Read itinerary CSV, normalize it and write one headed CSV file.
 
     Fails if ``out_path`` exists. ``single_file`` funnels the write through one task, which
     is what a downstream reader of one file needs; turn it off for large outputs.
+    ``multi_line`` is for text fields that hold newlines.
     """
-    norm = itineraries.normalize_itineraries(read_itinerary_csv(spark, raw_path, null_value=null_value))
+    norm = itineraries.normalize_itineraries(read_itinerary_csv(spark, raw_path, null_value=null_value, multi_line=multi_line))
     if single_file:
         files.write_csv_new(norm, out_path, null_value=null_value)
     else:
         files.write_csv_parallel(norm, out_path, overwrite=False, null_value=null_value)
-    return read_normalized_csv(spark, out_path, null_value=null_value)
+    return read_normalized_csv(spark, out_path, null_value=null_value, multi_line=multi_line)
 
 
-def read_normalized_csv(spark: SparkSession, path: str, *, null_value: str = "") -> DataFrame:
+def read_normalized_csv(spark: SparkSession, path: str, *, null_value: str = "", multi_line: bool = False) -> DataFrame:
     """The normalized itinerary CSV read back with its header and declared types."""
-    return files.read_csv_typed(spark, path, NORM, null_value=null_value)
+    return files.read_csv_typed(spark, path, NORM, null_value=null_value, multi_line=multi_line)
 
 
-def clean_normalized_files(spark: SparkSession, norm_path: str, *, null_value: str = "") -> DataFrame:
+def clean_normalized_files(spark: SparkSession, norm_path: str, *, null_value: str = "", multi_line: bool = False) -> DataFrame:
     """Complete rows of a normalized CSV, dates and numbers retyped."""
-    return itineraries.clean_normalized_itineraries(read_normalized_csv(spark, norm_path, null_value=null_value))
+    return itineraries.clean_normalized_itineraries(
+        read_normalized_csv(spark, norm_path, null_value=null_value, multi_line=multi_line))
 
 
 def read_posts_tsv(spark: SparkSession, path: str, *, null_value: str = "") -> DataFrame:

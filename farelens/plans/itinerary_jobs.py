@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.operators import cleaning, fares, itineraries, profiling
+from farelens.operators import audit, cleaning, fare_trends, fares, itineraries, profiling, segments_flown
+from farelens.session import new_work_dir
 from farelens.sources.tables import load_itineraries
 
 FARE_COLUMNS = ["baseFare", "totalFare", "elapsedDays", "seatsRemaining", "totalTravelDistance"]
@@ -440,3 +441,38 @@ def clean_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete normalized rows with dates and numbers retyped."""
     raw = load_itineraries(spark, data_dir)
     return itineraries.clean_normalized_from_raw(raw)
+
+
+def flight_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per segment flown."""
+    return segments_flown.flight_segments(load_itineraries(spark, data_dir))
+
+
+def layovers_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waits between flights per connecting airport."""
+    return segments_flown.layovers_by_airport(load_itineraries(spark, data_dir))
+
+
+def fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest fare per leg and search date, and its change since the one before."""
+    return fare_trends.fare_history(load_itineraries(spark, data_dir))
+
+
+def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares by days left before the flight, relative to each leg's mean."""
+    return fare_trends.booking_curve(load_itineraries(spark, data_dir))
+
+
+def convert_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itineraries with both fares in another currency."""
+    return fare_trends.convert_fares(load_itineraries(spark, data_dir))
+
+
+def predict_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares of the latest month of searches, predicted from earlier months."""
+    return fare_trends.predict_fares(load_itineraries(spark, data_dir))
+
+
+def audit_itineraries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Violations per consistency rule; accepted and contradictory rows go to tables in ``out_dir``."""
+    return audit.audit_itineraries(load_itineraries(spark, data_dir), out_dir or new_work_dir(spark, "audit"))

@@ -13,14 +13,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.calendar import parse_date, weekday_name
+from farelens.functions.calendar import add_calendar_parts
 from farelens.functions.stats import flag_share, guarded_corr
 from farelens.operators import cleaning, engagement, fares, itineraries, profiling
 from farelens.operators.measures import grouped, row_counts
 from farelens.plans import flows
 from farelens.session import new_work_dir
 from farelens.sources import files
-from farelens.sources.tables import load_itineraries, load_posts
+from farelens.sources.tables import load_itineraries, load_posts, load_profiles
 
 Section = tuple[str, Callable[[], DataFrame]]
 
@@ -81,22 +81,24 @@ def flight_details_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     norm_path = os.path.join(out_dir, "normalized_csv")
     files.write_csv_parallel(itineraries.normalize_itineraries(load_itineraries(spark, data_dir)),
                              norm_path, overwrite=False)
-    norm = flows.read_normalized_csv(spark, norm_path)
-    flight_date = parse_date("flightDate", norm)
+    # Every section would parse the whole CSV again; Parquet gives each only its columns.
+    typed_path = os.path.join(out_dir, "normalized")
+    files.write_table(flows.read_normalized_csv(spark, norm_path), typed_path)
+    norm = files.read_table(spark, typed_path)
+    dated = add_calendar_parts(norm, "flightDate")
     sections: list[Section] = [
         ("clean_normalized", lambda: itineraries.clean_normalized_itineraries(norm)),
         ("fare_correlation", lambda: fares.fare_correlation(itineraries.complete_normalized(norm))),
         ("describe", lambda: profiling.describe_numeric(
             norm, ["baseFare", "totalFare", "seatsRemaining", "totalTravelDistance", "travelDurationSeconds"])),
         ("distinct_origins", lambda: profiling.distinct_values(norm, "startingAirport")),
-        ("weekly_fares", lambda: grouped(norm, [F.weekofyear(flight_date).alias("week")],
-                                         avg_baseFare=F.avg("baseFare"), count_legId=F.count("legId"))),
+        ("weekly_fares", lambda: grouped(dated, ["week"], avg_baseFare=F.avg("baseFare"), count_legId=F.count("legId"))),
         ("distance_by_cabin", lambda: grouped(norm, ["segmentsCabinCode"],
                                               avg_totalTravelDistance=F.avg("totalTravelDistance"))),
         ("flights_by_first_airline", lambda: row_counts(norm, ["AirlineName"])),
         ("flights_by_route", lambda: row_counts(norm, ["startingAirport", "destinationAirport"])),
-        ("flights_by_month", lambda: row_counts(norm, [F.month(flight_date).alias("month")])),
-        ("flights_by_weekday", lambda: row_counts(norm, [weekday_name(flight_date).alias("dayOfWeek")])),
+        ("flights_by_month", lambda: row_counts(dated, ["month"])),
+        ("flights_by_weekday", lambda: row_counts(dated, [F.col("day_of_week").alias("dayOfWeek")])),
         ("fare_by_first_airline", lambda: grouped(norm, ["AirlineName"], avg_totalFare=F.avg("totalFare"))),
         ("flights_by_duration", lambda: row_counts(
             norm, [F.try_multiply(F.col("travelDurationSeconds"), F.lit(60).cast("bigint"))
@@ -114,7 +116,7 @@ def flight_details_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def engagement_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Summaries, NULL counts, like buckets, correlation, top profiles and posts, daily means, captions."""
+    """Summaries, NULL counts, means per like bucket, profile and day, correlation, top profiles and posts, captions."""
     out_dir = out_dir or new_work_dir(spark, "engagement-report")
     posts = load_posts(spark, data_dir)
     measures = ["numbr_likes", "number_comments"]
@@ -123,6 +125,7 @@ def engagement_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         ("summary_quartiles", lambda: profiling.summary_quartiles(posts, measures)),
         ("null_counts", lambda: profiling.null_counts(posts)),
         ("likes_buckets", lambda: engagement.engagement_by_likes_bucket(posts)),
+        ("profile_means", lambda: engagement.engagement_by_profile(posts, load_profiles(spark, data_dir))),
         ("correlation", lambda: engagement.engagement_correlation(posts)),
         ("top_profiles", lambda: engagement.top_profiles(posts)),
         ("top_posts", lambda: engagement.top_posts(posts)),

@@ -105,18 +105,17 @@ class SchemaMismatch(ValueError):
 # Source types that may be converted to each declared type without losing meaning.
 _COMPATIBLE = {
     T.StringType: (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType,
-                   T.IntegerType, T.LongType, T.DoubleType, T.BooleanType, T.ShortType, T.ByteType),
-    T.IntegerType: (T.IntegerType, T.ShortType, T.ByteType, T.LongType, T.StringType),
-    T.LongType: (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType),
-    T.DoubleType: (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.DecimalType,
-                   T.StringType),
-    T.BooleanType: (T.BooleanType, T.StringType),
+                   T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.DecimalType, T.BooleanType, T.ShortType, T.ByteType),
+    T.IntegerType: (T.IntegerType, T.ShortType, T.ByteType, T.LongType),
+    T.LongType: (T.LongType, T.IntegerType, T.ShortType, T.ByteType),
+    T.DoubleType: (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.DecimalType),
+    T.BooleanType: (T.BooleanType,),
     T.DateType: (T.DateType, T.StringType, T.TimestampType, T.TimestampNTZType),
 }
 
 
 def _compatible(source: T.DataType, target: T.DataType) -> bool:
-    if source == target:
+    if source == target or isinstance(source, T.NullType):
         return True
     if isinstance(target, T.ArrayType):
         return isinstance(source, T.ArrayType) and _compatible(source.elementType, target.elementType)
@@ -130,7 +129,7 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     Every named field must exist (``DataFrame.to`` alone would fill it with NULL) and hold a
     type that converts to the declared one; otherwise ``SchemaMismatch`` is raised on the
     driver before any job runs. Conversions use try-casts, so a value that does not fit
-    becomes NULL instead of failing the job. Extra columns are dropped.
+    becomes NULL instead of failing the job. Text is no number and no flag. Extra columns are dropped.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]

@@ -53,17 +53,16 @@ def read_tsv_typed(spark: SparkSession, path: str, schema: StructType, *, multi_
     return read_csv_typed(spark, path, schema, sep="\t", multi_line=multi_line, null_value=null_value)
 
 
-def read_csv_strings(spark: SparkSession, path: str, *, sep: str = ",",
+def read_csv_strings(spark: SparkSession, path: str, *, sep: str = ",", encoding: str = "UTF-8",
                      multi_line: bool = False) -> DataFrame:
     """Delimited files with names from the header and every column a string."""
-    return spark.read.csv(path, sep=sep, header=True, multiLine=multi_line, **_QUOTING)
+    return spark.read.csv(path, sep=sep, header=True, encoding=encoding, multiLine=multi_line, **_QUOTING)
 
 
 def read_tsv_encoded(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", *,
                      multi_line: bool = False) -> DataFrame:
     """Tab-separated text in a given character set, as string columns named by the header."""
-    return spark.read.csv(path, sep="\t", header=True, encoding=encoding,
-                          multiLine=multi_line, **_QUOTING)
+    return read_csv_strings(spark, path, sep="\t", encoding=encoding, multi_line=multi_line)
 
 
 def _writer(df: DataFrame, mode: str, sep: str, null_value: str):

@@ -24,6 +24,11 @@ def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_schema(spark.read.parquet(table_path(data_dir, "posts")), POSTS)
 
 
+def load_hot_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts of which one profile owns a large share, in the schema of posts."""
+    return conform_schema(spark.read.parquet(table_path(data_dir, "hot_posts")), POSTS)
+
+
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile records, conformed to the declared 11-column schema."""
     return conform_schema(spark.read.parquet(table_path(data_dir, "profiles")), PROFILES)

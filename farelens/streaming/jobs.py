@@ -10,12 +10,13 @@ lost and none is written twice.
 * Aggregating jobs keep per-key running sums and counts in the state store. Late rows
   count however late they are, so there is no watermark; the state holds one entry per key
   (a date or an airport pair), which is bounded by the calendar and the route network, not
-  by the number of rows. Each batch rewrites the full, small result table, which makes a
-  replayed batch harmless.
+  by the number of rows. Each batch writes the full, small result as a new version, so readers
+  never meet a half-written table and a replayed batch is harmless.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,9 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _overwrite_result(path: str) -> Callable[[DataFrame, int], None]:
+def _publish_result(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.parquet(f"{path}/version-{time.time_ns():020d}")
     return write
 
 
@@ -56,10 +57,12 @@ def append_rows(rows: DataFrame, out_dir: str, checkpoint_dir: str, *,
 
 def keep_aggregate(result: DataFrame, out_dir: str, checkpoint_dir: str, *,
                    available_now: bool = True) -> StreamingQuery:
-    """Keep the full result of a streaming aggregation as a Parquet table, rewritten per batch."""
+    """Keep the full result of a streaming aggregation as Parquet, a new version per batch.
+
+    ``read_result`` gives the latest complete version; older ones stay until their owner removes them."""
     writer = (result.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_overwrite_result(out_dir)))
+              .foreachBatch(_publish_result(out_dir)))
     return _run(writer, available_now)
 
 
@@ -95,8 +98,8 @@ def merge_posts_profiles_stream(spark: SparkSession, source_dir: str, profiles:
                                 out_dir: str, checkpoint_dir: str, **kw) -> StreamingQuery:
     """Join arriving posts to the profile table and append the merged rows.
 
-    The profile table is read whole for every batch, so profile records added between
-    batches are seen by later posts. It is joined like any table: Spark broadcasts it only
+    The profile table is taken as its files are when the job starts; profile records added later
+    are joined after a restart, to posts that arrive from then on. It is joined like any table: Spark broadcasts it only
     when its size is known to be under the broadcast threshold.
     """
     posts = read_arriving(spark, source_dir, POSTS, files_per_batch=kw.pop("files_per_batch", None))
@@ -104,6 +107,7 @@ def merge_posts_profiles_stream(spark: SparkSession, source_dir: str, profiles:
 
 
 def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current content of a streaming job's output table."""
-    return spark.read.parquet(out_dir)
-
+    """The current content of a streaming job's output: appended rows, or the latest complete result."""
+    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/version-*/_SUCCESS")
+    versions = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
+    return spark.read.parquet(max((v.getPath().getParent().toString() for v in versions or []), default=out_dir))

@@ -117,7 +117,7 @@ def test_salted_join_equals_plain_join(spark):
     right = spark.createDataFrame([(7, "hot-a"), (7, "hot-b"), (1, "x"), (None, "n")], "k long, w string")
     hot = joins.hot_keys(left, "k", 0.2)
     assert [r.k for r in hot.collect()] == [7]
-    salted = joins.salted_join(left, right, "k", hot, ["v"], salts=8)
+    salted = joins.salted_join(left, right, "k", ["v"], 0.2, salts=8)
     plain = left.join(right, "k")
     assert sorted(salted.collect()) == sorted(plain.collect())
 
