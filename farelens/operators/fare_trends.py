@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import parse_date
+from farelens.functions.segments import first_segment
 from farelens.operators.cleaning import scale_column
 
 
@@ -50,28 +51,27 @@ def booking_curve(raw: DataFrame) -> DataFrame:
             .groupBy("elapsedDays").agg(F.sum("n").alias("offers"), (F.sum("relative") / F.sum("n")).alias("fare_index")))
 
 
-ROUTE = ("startingAirport", "destinationAirport")
-
-
-def predict_fares(raw: DataFrame, weight: float = 3.0) -> DataFrame:
+def predict_fares(raw: DataFrame, weight: float = 3.0, band_miles: int = 250) -> DataFrame:
     """Total fares of the latest month of searches, predicted from those of all earlier months.
 
-    The prediction is the leg's mean earlier fare, drawn towards the mean of its route and cabins,
-    that towards the route's, and that towards the overall mean, each as if it were ``weight`` more
-    observations. Legs, routes or cabins not seen before (or NULL) leave the wider mean. Rows
-    without a valid search date or a finite fare are left out; with one month of searches there
-    is nothing to learn from and no row to return.
+    The prediction is the mean earlier fare of the leg in its first segment's cabin, drawn towards
+    that of trips of about the same length in that cabin, that towards the cabin's, and that
+    towards the overall mean, each as if it were ``weight`` more observations. Legs, lengths or
+    cabins not seen before (or NULL) leave the wider mean. Rows without a valid search date or a
+    finite fare are left out; with one month of searches there is nothing to learn from and no row
+    to return.
     """
-    rows = (raw.select("legId", "searchDate", "totalFare", *ROUTE, "segmentsCabinCode",
+    rows = (raw.select("legId", "searchDate", "totalFare", first_segment("segmentsCabinCode").alias("cabin"),
+                       F.floor(F.col("totalTravelDistance") / band_miles).alias("band"),
                        F.trunc(parse_date("searchDate", raw), "month").alias("month"))
             .where(F.col("month").isNotNull() & _finite("totalFare")))
     latest = rows.agg(F.max("month")).first()[0]
     earlier = rows.where(F.col("month") < F.lit(latest))
     overall = earlier.agg(F.avg("totalFare")).first()[0]
     found = rows.where((F.col("month") == F.lit(latest)) & F.lit(overall is not None)).withColumn("guess", F.lit(overall).cast("double"))
-    for keys in (ROUTE, (*ROUTE, "segmentsCabinCode"), ("legId",)):
+    for keys in (["cabin"], ["cabin", "band"], ["cabin", "legId"]):
         seen = earlier.groupBy(*keys).agg(F.avg("totalFare").alias("mean"), F.count(F.lit(1)).alias("n"))
         share = F.coalesce(F.col("n") / (F.col("n") + weight), F.lit(0.0))
-        found = found.join(seen, list(keys), "left").withColumn(
+        found = found.join(seen, keys, "left").withColumn(
             "guess", F.coalesce("mean", "guess") * share + F.col("guess") * (1 - share)).drop("mean", "n")
     return found.select("legId", "searchDate", "totalFare", F.col("guess").alias("predicted_totalFare"))
