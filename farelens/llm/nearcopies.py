@@ -5,8 +5,8 @@ a text that was copied a million times takes part once. For each remaining set,
 hash functions are minimised over its shingles; sets that agree in a whole band of minima meet in
 a bucket. A bucket does not emit all pairs: each member is paired with one leader. Pairs whose
 signatures agree well enough are confirmed on the full sets, and confirmed links are joined into
-components. Members of buckets that still hold several components meet other leaders and their
-next neighbours, until that adds no link.
+components. In buckets that still hold several components, members are then paired with those of
+other components whose signatures agree best with theirs, until that adds no link.
 
 With 32 bands of 4 minima, two sets of similarity 0.75 miss every common bucket with a
 probability of 5 in a million.
@@ -15,6 +15,7 @@ probability of 5 in a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from farelens.llm.wordhash import WordHasher, inside, join_hashes, mix, runs
 SHINGLE = 5
 SIMILARITY = 75  # percent
 BANDS, ROWS = 32, 4
-NEIGHBOURS = 3
-SUB_BUCKET = 2000
+PARTNERS = 2
+SHARE = 1000  # members of a bucket that are compared with each other
 NO_ID = -(1 << 63)
 SLACK = 0.15  # signatures may fall short of the similarity by about four standard deviations
 
@@ -92,36 +93,100 @@ def _sketch(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id bigint, tag int, n_shingles bigint, node bigint, bands array<bigint>, signature binary")
 
 
-def _pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs to test in buckets that hold several components. ``members``: bucket, node, root.
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """``bucket`` and ``n`` (its size) of buckets that hold several components, with their ``leader``."""
+    buckets = members.groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "node", "root")).alias("leader"), F.count("*").alias("n"),
+                                            F.min("root").alias("a"), F.max("root").alias("b"))
+    return buckets.where("a <> b").drop("a", "b")
 
-    First each member meets its bucket's leader. The order that makes leaders is the same in all
-    buckets, so copies of one text mostly meet the same few. Later turns take another order and add
-    the next neighbours. A large bucket is ordered in shares of bounded size, which its leader
-    connects.
+
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with its leader, as pairs ``a``, ``b``. ``members``: bucket, node, met, root.
+
+    The leader is the one that meets most others over all its buckets: the text from which the rest
+    were made rather than one of its far descendants.
+    """
+    pairs = members.join(_open_buckets(members), "bucket").where("leader.node <> node")
+    return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+
+
+def closest(group: np.ndarray, root: np.ndarray, signature: np.ndarray, least: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one group whose signatures agree best across components.
+
+    Rows are sorted by ``group``. A row chooses up to ``most`` partners of other components that
+    have as many rows in the group as its own, or more.
+    """
+    _, own, size = np.unique(np.stack([group, root], 1), axis=0, return_inverse=True, return_counts=True)
+    size = size[own.ravel()]
+    one, two, agreed = [], [], []
+    for lag in range(1, len(group)):
+        i = np.flatnonzero(group[lag:] == group[:-lag])
+        if not len(i):
+            break
+        i = i[root[i] != root[i + lag]]
+        agree = (signature[i] == signature[i + lag]).mean(axis=1)
+        good = agree >= least
+        one.append(i[good])
+        two.append(i[good] + lag)
+        agreed.append(agree[good])
+    if not one:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    one, two, agree = np.concatenate(one + two), np.concatenate(two + one), np.concatenate(agreed + agreed)
+    chooses = size[one] <= size[two]
+    one, two, agree = one[chooses], two[chooses], agree[chooses]
+    order = np.lexsort((-agree, one))
+    one, two = one[order], two[order]
+    rank = np.arange(len(one)) - np.searchsorted(one, one)
+    return one[rank < most], two[rank < most]
+
+
+def _closest_pairs(members: DataFrame, sets: DataFrame, turn: int, similarity: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components in a bucket whose signatures agree best.
+
+    A large bucket is compared in shares of bounded size, dealt anew in each turn. Later turns
+    look further down each member's list, past the pairs that were tested before.
     """
-    members = members.withColumn("place", F.xxhash64("node", F.lit(turn)))
-    buckets = members.groupBy("bucket").agg(F.min(F.struct("place", "node", "root")).alias("leader"),
-                                            F.count("*").alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
-    members = members.join(buckets.where("a <> b").drop("a", "b"), "bucket")
-    others = [F.struct("leader.node", "leader.root")]
-    if turn:
-        order = Window.partitionBy("bucket", F.pmod("place", F.ceil(F.col("n") / SUB_BUCKET))).orderBy("place")
-        others += [F.lead(F.struct("node", "root"), i).over(order) for i in range(1, NEIGHBOURS + 1)]
-    pairs = members.select("node", "root", F.array(*others).alias("others")).select("node", "root", F.explode("others").alias("other"))
-    pairs = pairs.where("other.root <> root")
-    return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+    least = _agreement(similarity)
+    schema = pa.schema({"group": pa.int64(), "node": pa.int64(), "root": pa.int64(), "signature": pa.binary()})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []  # rows of a group that may go on in the next batch
+        for batch in chain(batches, [None]):
+            table = pa.Table.from_batches(rest + ([] if batch is None else [batch.cast(schema)]), schema)
+            if not len(table):
+                continue
+            group, node, root = (table[name].to_numpy() for name in ("group", "node", "root"))
+            ends = np.flatnonzero(group[1:] != group[:-1]) + 1
+            if batch is None:
+                ends = np.r_[ends, len(group)]
+            a = 0
+            while len(ends) and a < ends[-1]:
+                b = int(ends[max(np.searchsorted(ends, a + SHARE, side="right") - 1, np.searchsorted(ends, a, side="right"))])
+                signature = np.frombuffer(b"".join(table["signature"][a:b].to_pylist()), np.uint8).reshape(b - a, BANDS * ROWS)
+                one, two = (node[a:b][x] for x in closest(group[a:b], root[a:b], signature, least, PARTNERS * turn))
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
+                a = b
+            rest = table.slice(a).to_batches()
+
+    share = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("n") / SHARE))
+    rows = members.join(_open_buckets(members), "bucket").select("node", "root", F.xxhash64("bucket", share).alias("group"))
+    rows = rows.join(sets.select("node", "signature"), "node").select("group", "node", "root", "signature")
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def _agreement(similarity: int) -> float:
+    """Share of equal bytes that the signatures of two sets of this similarity have at least."""
+    return 1 / 256 + (1 - 1 / 256) * (similarity / 100 - SLACK)
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Pairs whose signatures agree nearly as often as the similarity asks for."""
-    least = similarity / 100 - SLACK
+    least = _agreement(similarity)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, BANDS * ROWS) for i in (2, 3))
-            agree = (left == right).mean(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array((agree - 1 / 256) / (1 - 1 / 256) >= least))
+            yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= least))
 
     one, two = (sets.select(F.col("node").alias(name), F.col("signature").alias(f"s{name}")) for name in "ab")
     return pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint")
@@ -211,25 +276,24 @@ def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
                                          F.first("signature").alias("signature")), "sets")
     owners = sets.select("node", "owner.doc_id", "owner.tag")
     members = sets.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
     members = save(members.join(shared, "bucket"), "buckets")
+    members = members.drop("met").join(members.groupBy("node").agg(F.sum("met").alias("met")), "node")
     rooted = members.withColumn("root", F.col("node"))
-    links = tested = None
-    roots = None
+    pairs = tested = save(_alike(_with_leaders(rooted), sets, similarity), "pairs")
+    links = roots = None
     turn = 0
     while True:
-        pairs = _pairs(rooted, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = save(_alike(pairs, sets, similarity), "pairs")
         found = save(_confirmed(pairs, docs, owners, shingle, similarity), "found") if not pairs.isEmpty() else pairs
-        if found.isEmpty():
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = save(connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "roots")
+            rooted = members.join(roots, "node", "left").select("node", "bucket", "met", F.coalesce("root", "node").alias("root"))
+        elif turn:
             break
-        links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
-        roots = save(connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "roots")
-        rooted = members.join(roots, "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root"))
         turn += 1
+        pairs = save(_closest_pairs(rooted, sets, turn, similarity).join(tested, ["a", "b"], "left_anti"), "pairs")
+        tested = tested.union(pairs)
     rows = rows.select("doc_id", "tag", "n_shingles", "node")
     rows = rows.join(roots, "node", "left") if roots is not None else rows.withColumn("root", F.lit(None).cast("bigint"))
     rows = rows.select("doc_id", "tag", "n_shingles", F.coalesce("root", "node").alias("root"))

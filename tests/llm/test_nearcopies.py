@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+
+from farelens.llm import nearcopies
 from farelens.llm.components import connected_components
-from farelens.llm.nearcopies import group_near_copies, near_copy_groups, remove_near_copies
+from farelens.llm.nearcopies import closest, group_near_copies, near_copy_groups, remove_near_copies
 
 
 def brute_sets(texts):
@@ -77,3 +80,21 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
     assert found == {**{i: 300 for i in range(300, 341)}, **{i: 1000 for i in range(1000, 1200)}, 4: 4, 5: 4}
     assert connected_components(spark.createDataFrame([], "u long, v long")).count() == 0
+
+
+def test_closest_partners_lie_in_other_components_of_the_same_group():
+    signature = np.repeat(np.array([[1], [1], [2], [1], [1]], np.uint8), 128, axis=1)
+    signature[1, :20] = 9
+    group, root = np.array([5, 5, 5, 5, 8]), np.array([1, 2, 3, 4, 5])
+    one, two = closest(group, root, signature, 0.6, 1)
+    assert sorted(zip(one.tolist(), two.tolist())) == [(0, 3), (1, 3), (3, 0)]
+    assert not len(closest(group, np.ones(5), signature, 0.6, 1)[0])
+
+
+def test_groups_that_leaders_do_not_connect_are_found(spark, monkeypatch):
+    """Chains of texts, each alike only to the next, in shares smaller than their buckets."""
+    monkeypatch.setattr(nearcopies, "SHARE", 5)
+    words = [f"w{i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(words[8 * i:8 * i + 100])) for i in range(30)], "doc_id bigint, text string")
+    rows = group_near_copies(docs).collect()
+    assert {r.component_id for r in rows} == {0}
