@@ -82,7 +82,7 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(FEATURES + 1, np.int64), 0
         seen = np.zeros(FEATURES + 1, bool)
-        for batch in text_batches(batches, 0, 1 << 21):
+        for batch in text_batches(batches, 0, 1 << 19):
             numbers, starts, _ = features(batch.column(0))
             texts += batch.num_rows
             for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
@@ -108,7 +108,7 @@ def _sample(docs: DataFrame, per_language: int) -> list[tuple[str, np.ndarray, n
     chosen = docs.where(place < share[F.col("lang")]).limit(2 * per_language * len(counts))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 1, 1 << 21):
+        for batch in text_batches(batches, 1, 1 << 19):
             numbers, starts, _ = features(batch.column(1))
             rows = [np.unique(numbers[:, a:b], return_counts=True) for a, b in zip(starts[:-1], starts[1:])]
             rows = [(f[f < FEATURES], n[f < FEATURES]) for f, n in rows]
@@ -201,7 +201,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     schema = docs.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
 
     def recognise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, at, 1 << 21):
+        for batch in text_batches(batches, at, 1 << 19):
             languages, scores = _recognise(shared.value, batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores)], schema.names)
 
@@ -214,7 +214,7 @@ def keep_recognised(docs: DataFrame, model: LanguageModel, text: str = "text", l
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, at, 1 << 21):
+        for batch in text_batches(batches, at, 1 << 19):
             languages, scores = _recognise(shared.value, batch.column(at))
             yield batch.filter(pa.array([x != UNKNOWN and s >= least_score for x, s in zip(languages, scores)], pa.bool_()))
 

@@ -74,7 +74,7 @@ def _sketch(docs: DataFrame, shingle: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         number = np.arange(BANDS, dtype=np.uint64)
-        for batch in text_batches(batches, 2):
+        for batch in text_batches(batches, 2, 1 << 20):
             counts, keys, least = [], [], np.zeros((batch.num_rows, BANDS * ROWS), np.uint32)
             for i, members in enumerate(shingle_sets(hasher, batch.column(2), shingle)):
                 counts.append(len(members))
@@ -223,7 +223,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, owners: DataFrame, shingle: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in text_batches(batches, 2):
+        for batch in text_batches(batches, 2, 1 << 20):
             keys, back = np.unique(_row_keys(*(batch.column(i).to_numpy() for i in (0, 1))), return_inverse=True)
             texts = batch.column(2).filter(pa.array(wanted.find(keys)[0][back]))
             sets = [members for members in shingle_sets(hasher, texts, shingle) if len(members)]
