@@ -8,7 +8,7 @@ from itertools import filterfalse
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 MARKS = ".,"  # after letters they are tokens of their own
 LATIN_END = "\u0250"
 
