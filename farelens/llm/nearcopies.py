@@ -6,7 +6,8 @@ hash functions are minimised over its shingles; sets that agree in a whole band
 a bucket. A bucket does not emit all pairs: each member is paired with one leader. Pairs whose
 signatures agree well enough are confirmed on the full sets, and confirmed links are joined into
 components. In buckets that still hold several components, members are then paired with those of
-other components whose signatures agree best with theirs, until that adds no link.
+other components whose signatures agree best with theirs. Each turn looks further down these lists,
+until no pair of different components that meets in a bucket and agrees well enough is untested.
 
 With 32 bands of 4 minima, two sets of similarity 0.75 miss every common bucket with a
 probability of 5 in a million.
@@ -31,8 +32,9 @@ from farelens.llm.wordhash import WordHasher, inside, join_hashes, mix, runs
 SHINGLE = 5
 SIMILARITY = 75  # percent
 BANDS, ROWS = 32, 4
-PARTNERS = 2
-SHARE = 1000  # members of a bucket that are compared with each other
+PARTNERS = 2  # that a member chooses in the first turn
+WIDER = 8  # times as many in each further turn
+SHARE = 1000  # members of a large bucket that are compared at once with as many others
 NO_ID = -(1 << 63)
 SLACK = 0.15  # signatures may fall short of the similarity by about four standard deviations
 
@@ -94,8 +96,8 @@ def _sketch(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """``bucket`` and ``n`` (its size) of buckets that hold several components, with their ``leader``."""
-    buckets = members.groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "node", "root")).alias("leader"), F.count("*").alias("n"),
+    """Each ``bucket`` that holds several components, with its ``leader``."""
+    buckets = members.groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "node", "root")).alias("leader"),
                                             F.min("root").alias("a"), F.max("root").alias("b"))
     return buckets.where("a <> b").drop("a", "b")
 
@@ -110,11 +112,13 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
 
 
-def closest(group: np.ndarray, root: np.ndarray, signature: np.ndarray, least: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+def closest(group: np.ndarray, root: np.ndarray, signature: np.ndarray, least: float, most: int,
+            side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of one group whose signatures agree best across components.
 
     Rows are sorted by ``group``. A row chooses up to ``most`` partners of other components that
-    have as many rows in the group as its own, or more.
+    have as many rows in the group as its own, or more. Rows on the same ``side`` of a group are not
+    compared, except on side 0.
     """
     _, own, size = np.unique(np.stack([group, root], 1), axis=0, return_inverse=True, return_counts=True)
     size = size[own.ravel()]
@@ -124,6 +128,8 @@ def closest(group: np.ndarray, root: np.ndarray, signature: np.ndarray, least: f
         if not len(i):
             break
         i = i[root[i] != root[i + lag]]
+        if side is not None:
+            i = i[(side[i] != side[i + lag]) | (side[i] == 0)]
         agree = (signature[i] == signature[i + lag]).mean(axis=1)
         good = agree >= least
         one.append(i[good])
@@ -140,14 +146,39 @@ def closest(group: np.ndarray, root: np.ndarray, signature: np.ndarray, least: f
     return one[rank < most], two[rank < most]
 
 
-def _closest_pairs(members: DataFrame, sets: DataFrame, turn: int, similarity: int) -> DataFrame:
+def _blocks(members: DataFrame) -> DataFrame:
+    """``node``, ``root``, ``group`` and ``side``: every two members of different components of a bucket meet in a group.
+
+    A large bucket is dealt into shares, and each two shares make a group with two sides. The members
+    of its largest component have shares of their own, which meet those of the others only: a bucket
+    with one large component and few other members has hardly more rows in groups than members.
+    """
+    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    buckets = parts.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("roots"))
+    shares = [F.ceil(n / SHARE).cast("int").alias(name) for n, name in ((F.col("main.n"), "mains"), (F.col("n") - F.col("main.n"), "others"))]
+    buckets = buckets.where("roots > 1").select("bucket", F.col("main.root").alias("main"), F.col("n") <= SHARE, *shares).toDF(
+        "bucket", "main", "small", "mains", "others")
+    rows = members.join(buckets, "bucket").withColumn("is_main", F.col("root") == F.col("main"))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), F.when(F.col("is_main"), F.col("mains")).otherwise(F.col("others"))).cast("int"))
+    # Shares of the largest component have negative numbers, those of the others start at 0.
+    rows = rows.withColumn("own", F.when(F.col("is_main"), -1 - F.col("own")).otherwise(F.col("own")))
+    others = F.sequence(F.lit(0), F.col("others") - 1)
+    met = F.when(F.col("small"), F.array(F.lit(0))).when(F.col("is_main"), others).otherwise(
+        F.concat(others, F.sequence(-F.col("mains"), F.lit(-1))))
+    rows = rows.select("bucket", "node", "root", "small", "own", F.explode(met).alias("other"))
+    group = F.when(F.col("small"), F.xxhash64("bucket")).otherwise(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+    side = F.when(F.col("small") | (F.col("own") == F.col("other")), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    return rows.select("node", "root", group.alias("group"), side.cast("int").alias("side"))
+
+
+def _closest_pairs(members: DataFrame, sets: DataFrame, most: int, similarity: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different components in a bucket whose signatures agree best.
 
-    A large bucket is compared in shares of bounded size, dealt anew in each turn. Later turns
-    look further down each member's list, past the pairs that were tested before.
+    A member chooses up to ``most`` partners in each group. ``more`` marks pairs of members that may
+    have further ones; where no pair is marked, these are all pairs that agree well enough.
     """
     least = _agreement(similarity)
-    schema = pa.schema({"group": pa.int64(), "node": pa.int64(), "root": pa.int64(), "signature": pa.binary()})
+    schema = pa.schema({"group": pa.int64(), "side": pa.int32(), "node": pa.int64(), "root": pa.int64(), "signature": pa.binary()})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []  # rows of a group that may go on in the next batch
@@ -155,7 +186,7 @@ def _closest_pairs(members: DataFrame, sets: DataFrame, turn: int, similarity: i
             table = pa.Table.from_batches(rest + ([] if batch is None else [batch.cast(schema)]), schema)
             if not len(table):
                 continue
-            group, node, root = (table[name].to_numpy() for name in ("group", "node", "root"))
+            group, side, node, root = (table[name].to_numpy() for name in ("group", "side", "node", "root"))
             ends = np.flatnonzero(group[1:] != group[:-1]) + 1
             if batch is None:
                 ends = np.r_[ends, len(group)]
@@ -163,15 +194,19 @@ def _closest_pairs(members: DataFrame, sets: DataFrame, turn: int, similarity: i
             while len(ends) and a < ends[-1]:
                 b = int(ends[max(np.searchsorted(ends, a + SHARE, side="right") - 1, np.searchsorted(ends, a, side="right"))])
                 signature = np.frombuffer(b"".join(table["signature"][a:b].to_pylist()), np.uint8).reshape(b - a, BANDS * ROWS)
-                one, two = (node[a:b][x] for x in closest(group[a:b], root[a:b], signature, least, PARTNERS * turn))
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
+                one, two = closest(group[a:b], root[a:b], signature, least, most, side[a:b])
+                more = np.bincount(one, minlength=b - a)[one] >= most
+                one, two = node[a:b][one], node[a:b][two]
+                for i in range(0, len(one), 1 << 16):
+                    x, y = one[i:i + (1 << 16)], two[i:i + (1 << 16)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(more[i:i + (1 << 16)])],
+                                                     ["a", "b", "more"])
                 a = b
             rest = table.slice(a).to_batches()
 
-    share = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("n") / SHARE))
-    rows = members.join(_open_buckets(members), "bucket").select("node", "root", F.xxhash64("bucket", share).alias("group"))
-    rows = rows.join(sets.select("node", "signature"), "node").select("group", "node", "root", "signature")
-    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint").distinct()
+    rows = _blocks(members).join(sets.select("node", "signature"), "node").select("group", "side", "node", "root", "signature")
+    pairs = rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint, more boolean")
+    return pairs.groupBy("a", "b").agg(F.max("more").alias("more"))
 
 
 def _agreement(similarity: int) -> float:
@@ -282,18 +317,20 @@ def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     rooted = members.withColumn("root", F.col("node"))
     pairs = tested = save(_alike(_with_leaders(rooted), sets, similarity), "pairs")
     links = roots = None
-    turn = 0
+    most, more = PARTNERS, True
     while True:
         found = save(_confirmed(pairs, docs, owners, shingle, similarity), "found") if not pairs.isEmpty() else pairs
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = save(connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "roots")
             rooted = members.join(roots, "node", "left").select("node", "bucket", "met", F.coalesce("root", "node").alias("root"))
-        elif turn:
+        if not more:
             break
-        turn += 1
-        pairs = save(_closest_pairs(rooted, sets, turn, similarity).join(tested, ["a", "b"], "left_anti"), "pairs")
+        chosen = save(_closest_pairs(rooted, sets, most, similarity), "chosen")
+        more = not chosen.where("more").isEmpty()
+        pairs = save(chosen.select("a", "b").join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = tested.union(pairs)
+        most *= WIDER
     rows = rows.select("doc_id", "tag", "n_shingles", "node")
     rows = rows.join(roots, "node", "left") if roots is not None else rows.withColumn("root", F.lit(None).cast("bigint"))
     rows = rows.select("doc_id", "tag", "n_shingles", F.coalesce("root", "node").alias("root"))

@@ -98,3 +98,32 @@ def test_groups_that_leaders_do_not_connect_are_found(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(words[8 * i:8 * i + 100])) for i in range(30)], "doc_id bigint, text string")
     rows = group_near_copies(docs).collect()
     assert {r.component_id for r in rows} == {0}
+
+
+def test_links_below_many_closer_looking_partners_are_found(spark, monkeypatch):
+    """Texts that share boilerplate and are almost alike, with few links among them, in shares smaller than their buckets."""
+    monkeypatch.setattr(nearcopies, "SHARE", 20)
+    common = [f"c{i}" for i in range(304)]  # 300 shingles
+    texts = []
+    for k in range(90):  # 300 of 410 shingles are common to two texts, and 309 of 401 to the texts 2k and 2k + 1 with k < 15
+        pair = [f"p{k // 2}-{i}" for i in range(9)] if k < 30 else [f"o{k}-{i}" for i in range(9)]
+        texts.append(" ".join(common + pair + [f"t{k}-{i}" for i in range(46)]))
+    expected = brute_groups(list(range(90)), brute_sets(texts))
+    assert expected == [k - k % 2 if k < 30 else k for k in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in group_near_copies(docs).collect()} == dict(enumerate(expected))
+
+
+def test_all_members_of_a_large_bucket_are_compared(spark):
+    """One bucket of 2,600 members, a large component among them, in which few signatures agree."""
+    rng = np.random.default_rng(4)
+    signature = rng.integers(0, 256, (2600, 128), np.uint8)
+    expected = set()
+    for i in range(0, 1300, 13):
+        signature[2599 - i] = signature[i]
+        expected.add((i, 2599 - i))
+    roots = [i if i < 1400 else 1400 for i in range(2600)]
+    sets = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(signature)], "node bigint, signature binary")
+    members = spark.createDataFrame([(i, 7, 1, r) for i, r in enumerate(roots)], "node bigint, bucket bigint, met bigint, root bigint")
+    rows = nearcopies._closest_pairs(members, sets, 2, 75).collect()
+    assert {(r.a, r.b) for r in rows} == expected and not any(r.more for r in rows)
