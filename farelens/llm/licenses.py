@@ -91,12 +91,33 @@ class _Template:
                 continue
             doc = int(np.searchsorted(firsts, start, side="right")) - 1
             end = min(start + self.width, int(firsts[doc + 1]))
-            pairs = patience_align(hashes[start:end].tolist(), self.list)
+            pairs = self.align(hashes, start, end)
             if len(pairs) >= self.least:
-                low, high = start + pairs[0][0], start + pairs[-1][0] + 1
+                pairs = self.settle(pairs, hashes, int(firsts[doc]), int(firsts[doc + 1]), max(done, int(firsts[doc])))
+                low, high = pairs[0][0], pairs[-1][0] + 1
                 yield doc, low - int(firsts[doc]), high - low, len(pairs)
                 done = high
 
+    def align(self, hashes: np.ndarray, start: int, end: int) -> list[tuple[int, int]]:
+        return [(start + i, j) for i, j in patience_align(hashes[start:end].tolist(), self.list)]
+
+    def settle(self, pairs: list[tuple[int, int]], hashes: np.ndarray, first: int, last: int, free: int) -> list[tuple[int, int]]:
+        """The best alignment around one that was found: most words, then the shortest stretch.
+
+        A stretch may begin with stray words before the license and end before it does. It is aligned
+        anew from its first word and from where most of its words put the template's beginning.
+        """
+        def rank(found: list[tuple[int, int]]) -> tuple[int, int]:
+            return len(found), found[0][0] - found[-1][0] if found else 0
+
+        while True:
+            offsets = sorted(i - j for i, j in pairs)
+            starts = {pairs[0][0], max(free, first, offsets[len(offsets) // 2]), max(free, first, Counter(offsets).most_common(1)[0][0])}
+            best = max((self.align(hashes, a, min(a + self.width, last)) for a in sorted(starts)), key=rank)
+            if rank(best) <= rank(pairs):
+                return pairs
+            pairs = best
+
 
 def find_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", templates: dict[str, str] = LICENSES,
                   coverage: float = COVERAGE) -> DataFrame:

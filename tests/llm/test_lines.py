@@ -1,6 +1,7 @@
 """Repeated lines and license texts against brute force."""
 
 import random
+import re
 
 from farelens.llm.license_texts import LICENSES
 from farelens.llm.licenses import document_licenses, find_licenses, patience_align
@@ -87,3 +88,13 @@ def test_licenses_are_found_where_they_stand(spark, sf_dir):
     assert all(r.coverage >= .8 for r in rows) and find_licenses(docs, templates={}).count() == 0
     lines = [r.doc_id for r in spark.read.parquet(f"{sf_dir}/documents.parquet").where("text like '%Released under the MIT License%'").collect()]
     assert set(lines) <= {r.doc_id for r in document_licenses(spark, sf_dir).where("license = 'MIT notice'").collect()}
+
+
+def test_whole_licenses_inside_prose_are_covered_in_full(spark):
+    rng = random.Random(8)
+    prose = [rng.choice(["lorem", "the", "of", "and", "software", "permission", "license"]) for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join([*prose, body, *prose])) for i, body in enumerate(LICENSES.values())], "doc_id long, text string")
+    rows = {(r.doc_id, r.license): r for r in find_licenses(docs).collect()}
+    for i, (name, body) in enumerate(LICENSES.items()):
+        length = len(re.findall("[A-Za-z0-9]+", body))
+        assert (rows[i, name].start, rows[i, name].length, rows[i, name].coverage) == (300, length, 1.0), name
