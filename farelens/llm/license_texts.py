@@ -33,3 +33,36 @@ details.""",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0",
     "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
 }
+
+_BSD = LICENSES["BSD-2-Clause"]
+_GPL = LICENSES["GPL-3.0"]
+LICENSES |= {
+    "BSD-3-Clause": f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.""",
+    "GPL-2.0": _GPL.replace("version 3", "version 2"),
+    "LGPL-2.1": _GPL.replace("program", "library").replace("General", "Lesser General").replace("version 3", "version 2.1"),
+    "LGPL-3.0": _GPL.replace("General", "Lesser General"),
+    "AGPL-3.0": _GPL.replace("General", "Affero General"),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means.""",
+    "Apache notice": "Released under the Apache License",
+    "BSD notice": "Released under the BSD License",
+    "ISC notice": "Released under the ISC License",
+    "MPL-2.0 notice": "Licensed under the Mozilla Public License 2.0",
+    "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2",
+    "LGPL-2.1 notice": "Licensed under the GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0 notice": "Licensed under the GNU Lesser General Public License, version 3",
+    "AGPL-3.0 notice": "Licensed under the GNU Affero General Public License, version 3",
+    "CC-BY-4.0 short notice": "Licensed under CC BY 4.0",
+    "CC-BY-NC-4.0 long notice": LICENSES["CC-BY-4.0 notice"].replace("Attribution", "Attribution-NonCommercial"),
+}
+for _terms, _words in (("SA", "ShareAlike"), ("ND", "NoDerivatives"), ("NC-SA", "NonCommercial-ShareAlike"), ("NC-ND", "NonCommercial-NoDerivatives")):
+    LICENSES[f"CC-BY-{_terms}-4.0 notice"] = f"Licensed under CC BY-{_terms} 4.0"
+    LICENSES[f"CC-BY-{_terms}-4.0 long notice"] = LICENSES["CC-BY-4.0 notice"].replace("Attribution", f"Attribution-{_words}")
+
+# Words by which short notices of different licenses differ.
+TELLING = """mit apache bsd isc gnu gpl lgpl agpl lesser library affero mozilla mpl eclipse nc sa nd noncommercial commercial
+sharealike alike noderivatives noderivs derivatives derivs 0 1 2 3 4 5"""

@@ -6,6 +6,9 @@ template's words that find a partner is its coverage.
 
 Only stretches of a text that hold enough of a template's words, no matter in what order, can
 reach the coverage asked for; all others are passed over without aligning them.
+
+Notices of one line differ in a word or two, so these words have to agree: a name, a version, a
+condition. Where several templates fit one place, the one with most words there is reported.
 """
 
 from __future__ import annotations
@@ -20,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.exchange import text_batches
-from farelens.llm.license_texts import LICENSES
+from farelens.llm.license_texts import LICENSES, TELLING
 from farelens.llm.wordhash import NOT_ALPHANUMERIC, WordHasher
 
 COVERAGE = 0.8
 STRETCH = 1.25
+NOTICE = 20  # words of a short notice at most
 
 
 def _anchors(text: list, template: list, a: int, b: int, c: int, d: int) -> list[tuple[int, int]]:
@@ -74,12 +78,11 @@ class _Template:
         self.list = self.words.tolist()
         self.least = int(np.ceil(coverage * len(self.words)))
         self.width = int(len(self.words) * STRETCH) + 2
-        self.sorted = np.unique(self.words)
+        self.telling = set(WordHasher(NOT_ALPHANUMERIC).column(pa.array([TELLING]))[0].tolist()) if len(self.words) <= NOTICE else set()
+        self.names = [w for w in self.list if w in self.telling]
 
-    def find(self, places: np.ndarray, words: np.ndarray, hashes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple]:
-        """Occurrences as (text, first word, words, matched words). ``places``: of words that any template has."""
-        at = np.searchsorted(self.sorted, words)
-        own = places[self.sorted[np.minimum(at, len(self.sorted) - 1)] == words]
+    def find(self, own: np.ndarray, hashes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple]:
+        """Occurrences as (text, first word, words, matched words). ``own``: places of the template's words."""
         if len(own) < self.least or not self.least:
             return
         last = own[self.least - 1:]
@@ -95,6 +98,8 @@ class _Template:
             if len(pairs) >= self.least:
                 pairs = self.settle(pairs, hashes, int(firsts[doc]), int(firsts[doc + 1]), max(done, int(firsts[doc])))
                 low, high = pairs[0][0], pairs[-1][0] + 1
+                if self.telling and [w for w in hashes[low:high].tolist() if w in self.telling] != self.names:
+                    continue
                 yield doc, low - int(firsts[doc]), high - low, len(pairs)
                 done = high
 
@@ -119,30 +124,45 @@ class _Template:
             pairs = best
 
 
+def _best(found: list[tuple]) -> list[tuple]:
+    """Of occurrences (text, name, first word, words, matched words, coverage) that share most of a place, the one with most words."""
+    kept: dict[int, list[tuple]] = {}
+    for row in sorted(found, key=lambda r: (-r[4], -r[5], r[3])):
+        doc, _, start, length = row[:4]
+        others = kept.setdefault(doc, [])
+        if all(2 * (min(start + length, a + n) - max(start, a)) <= min(length, n) for _, _, a, n, *_ in others):
+            others.append(row)
+    return [row for rows in kept.values() for row in rows]
+
+
 def find_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", templates: dict[str, str] = LICENSES,
                   coverage: float = COVERAGE) -> DataFrame:
     """One row per occurrence: ``doc_id``, ``license``, ``start`` and ``length`` in words, ``coverage``.
 
     A license occurs where a stretch of the text, at most a quarter longer than the template, aligns
-    with at least ``coverage`` of its words. Words are letters A-Z in either case, digits and
+    with at least ``coverage`` of its words; a short notice also needs the same name, version and
+    conditions. Each place is reported for the best template only. Words are letters A-Z in either case, digits and
     characters beyond ASCII. NULL and empty texts hold no license, and templates without words
     never occur. Repeated rows are reported each.
     """
     known = [t for t in (_Template(name, body, coverage) for name, body in templates.items()) if len(t.words)]
     every = np.unique(np.concatenate([t.words for t in known])) if known else np.zeros(0, np.uint64)
+    members = [np.isin(every, t.words) for t in known]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_ALPHANUMERIC)
         table = np.zeros(1 << 16, bool)
         table[(every & np.uint64(0xFFFF)).astype(np.int64)] = True
-        for batch in text_batches(batches, 1):
+        for batch in text_batches(batches, 1) if known else ():
             hashes, firsts = hasher.column(batch.column(1))
             places = np.flatnonzero(table[hashes.astype(np.uint16)])
-            words = hashes[places]
-            rows = [(doc, t.name, start, length, matched / len(t.words)) for t in known
-                    for doc, start, length, matched in t.find(places, words, hashes, firsts)]
+            at = np.minimum(np.searchsorted(every, hashes[places]), max(0, len(every) - 1))
+            same = every[at] == hashes[places]
+            places, at = places[same], at[same]
+            rows = _best([(doc, t.name, start, length, matched, matched / len(t.words)) for t, has in zip(known, members)
+                          for doc, start, length, matched in t.find(places[has[at]], hashes, firsts)])
             if rows:
-                doc, name, start, length, share = zip(*rows)
+                doc, name, start, length, _, share = zip(*rows)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), *map(pa.array, (name, start, length, share))],
                                                  ["doc_id", "license", "start", "length", "coverage"])
 

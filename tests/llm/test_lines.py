@@ -98,3 +98,18 @@ def test_whole_licenses_inside_prose_are_covered_in_full(spark):
     for i, (name, body) in enumerate(LICENSES.items()):
         length = len(re.findall("[A-Za-z0-9]+", body))
         assert (rows[i, name].start, rows[i, name].length, rows[i, name].coverage) == (300, length, 1.0), name
+
+
+def test_notices_get_the_name_of_their_own_license(spark):
+    long = "This work is licensed under a Creative Commons Attribution{} International License"
+    cases = {"Released under the Apache License": "Apache notice", "Released under the BSD License": "BSD notice",
+             "Released under the Zebra License": None, "Licensed under the MIT License": "MIT notice",
+             "Released under the Apache License, Version 2.0": "Apache-2.0 notice", "Licensed under CC BY 4.0": "CC-BY-4.0 short notice",
+             "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0 notice", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0 notice",
+             "This work is licensed under the GNU General Public License, version 2": "GPL-2.0 notice",
+             "This work is licensed under the GNU General Public License, version 1": None,
+             long.format(" 4.0"): "CC-BY-4.0 notice", long.format("-ShareAlike 4.0"): "CC-BY-SA-4.0 long notice", long.format(" 3.0"): None,
+             LICENSES["GPL-2.0"]: "GPL-2.0", LICENSES["BSD-3-Clause"]: "BSD-3-Clause", LICENSES["Apache-2.0"]: "Apache-2.0"}
+    docs = spark.createDataFrame([(i, f"Some words before. {text}. And some after.") for i, text in enumerate(cases)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in find_licenses(docs).collect())
+    assert found == [(i, name) for i, name in enumerate(cases.values()) if name]
