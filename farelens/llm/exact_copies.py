@@ -24,6 +24,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 from farelens.llm.exchange import text_batches
 from farelens.llm.tables import save
 from farelens.llm.wordhash import mix
+from farelens.operators.joins import salted_join
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
 FIRST_BYTES = 64
@@ -88,9 +89,8 @@ def group_exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     rows = save(texts.mapInArrow(digest, schema), "text-hashes")
     shared = rows.where("shared")
     best = F.min(F.struct(F.col("doc_id").isNull(), -F.col("n_chars"), "doc_id")).alias("best")
-    groups = shared.groupBy("text_sha256").agg(F.count("*").alias("group_size"), best).where("group_size > 1")
-    keep_id = F.when(F.col("group_size") > 1, F.col("best.doc_id")).otherwise(F.col("doc_id"))
-    found = shared.join(groups, "text_sha256", "left").select("doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_sha256")
+    groups = shared.groupBy("text_sha256").agg(F.count("*").alias("group_size"), best)
+    found = salted_join(shared, groups, "text_sha256", ["doc_id"]).select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", "text_sha256")
     alone = rows.where("not shared").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), "text_sha256")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return found.union(alone).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
