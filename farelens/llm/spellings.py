@@ -32,8 +32,8 @@ LETTERS = "a-zÀ-ÿ"
 MIN_LETTERS = 7
 MIN_COUNT = 2
 TIMES_MORE = 10
-HELD_WORDS = 300_000
-PLACES_AT_ONCE = 1 << 20
+HELD_WORDS = 200_000
+LETTERS_AT_ONCE = 1 << 17
 
 
 def count_words(docs: DataFrame, text: str = "text", min_letters: int = MIN_LETTERS) -> DataFrame:
@@ -95,7 +95,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 1, PLACES_AT_ONCE):
+        for batch in text_batches(batches, 1, LETTERS_AT_ONCE):
             before, behind, word, skipped = _node_pairs(batch.column(1).to_pylist())
             number, n = (batch.column(i).to_numpy()[word] for i in (0, 2))
             yield pa.RecordBatch.from_arrays(list(map(pa.array, (before, behind, number, n, skipped))), ["before", "behind", "number", "n", "skipped"])
