@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.stats import guarded_corr
@@ -27,6 +30,12 @@ def _latest(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return newest.select(key, *[F.col("newest")[c].alias(c) for c in columns])
 
 
+def newest_posts(posts: DataFrame) -> DataFrame:
+    """One whole row per ``post_id``: the record with the highest ``sid``."""
+    newest = posts.groupBy("post_id").agg(F.max_by(F.struct(*posts.columns), "sid").alias("newest"))
+    return newest.select("newest.*")
+
+
 def engagement_rate(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Mean likes plus comments per hundred followers, from the latest record of each post and profile.
 
@@ -44,16 +53,35 @@ def engagement_rate(posts: DataFrame, profiles: DataFrame) -> DataFrame:
 HASHTAG = r"#([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{M}_]*)"
 
 
+def _hashtags() -> Column:
+    """The different hashtags of a caption in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all("description", F.lit(HASHTAG), F.lit(1)), F.lower))
+
+
 def hashtag_engagement(posts: DataFrame) -> DataFrame:
     """Posts per hashtag of their captions, whatever its case, with their mean likes and comments.
 
     A post counts once per hashtag however often it repeats it.
     """
-    tags = F.array_distinct(F.transform(F.regexp_extract_all("description", F.lit(HASHTAG), F.lit(1)), F.lower))
-    used = posts.where(F.col("description").contains("#")).select("numbr_likes", "number_comments", F.explode(tags).alias("hashtag"))
+    used = posts.where(F.col("description").contains("#")).select("numbr_likes", "number_comments", F.explode(_hashtags()).alias("hashtag"))
     return grouped(used, ["hashtag"], posts=F.count(F.lit(1)), avg_likes=F.avg("numbr_likes"), avg_comments=F.avg("number_comments"))
 
 
+def hashtag_rules(posts: DataFrame, min_share: Fraction = Fraction(1, 100), min_confidence: float = 0.5) -> DataFrame:
+    """Which hashtag tends to come with which others: ``antecedent``, ``consequent``, ``posts``, ``confidence``, ``lift``.
+
+    Only posts with hashtags count. A rule needs all of its hashtags together in at least ``min_share`` of them, and the
+    consequent in at least ``min_confidence`` of those with the antecedent. Frequent sets are found by Spark's parallel
+    FP-growth, which groups posts by their rarer hashtags, so no pair of hashtags is ever listed for its own sake.
+    """
+    tagged = posts.where(F.col("description").contains("#")).select(_hashtags().alias("items")).where(F.size("items") > 0)
+    total = tagged.count()
+    least = max(1, -(-total * min_share.numerator // min_share.denominator))  # posts, rounded up
+    found = FPGrowth(minSupport=max(0.0, least - 0.5) / max(total, 1), minConfidence=min_confidence).fit(tagged).associationRules
+    return found.select(F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
+                        F.round(F.col("support") * total).cast("bigint").alias("posts"), "confidence", "lift")
+
+
 def engagement_by_record(merged: DataFrame) -> DataFrame:
     """Distinct merged rows, with their likes and comments repeated as doubles.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.operators import cleaning, engagement, joins, profiling
+from farelens.operators import cleaning, engagement, joins, profile_versions, profiling
 from farelens.sources.tables import load_hot_posts, load_posts, load_profiles
 
 ENGAGEMENT_COLUMNS = ["numbr_likes", "number_comments"]
@@ -114,3 +114,18 @@ def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def salted_merge_posts_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts of a table with very active profiles joined to profile records (14 columns)."""
     return joins.salted_merge(load_hot_posts(spark, data_dir), load_profiles(spark, data_dir))
+
+
+def hashtag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags that tend to come with others."""
+    return engagement.hashtag_rules(load_posts(spark, data_dir))
+
+
+def posts_with_profile_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post with the profile record that was current on its day."""
+    return profile_versions.posts_with_profile_then(load_posts(spark, data_dir), load_profiles(spark, data_dir))
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every profile with the period in which it held, worked out at once."""
+    return profile_versions.fold_versions(profile_versions.latest_of_day(load_profiles(spark, data_dir))).drop("records")

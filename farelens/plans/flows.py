@@ -10,12 +10,16 @@ exporters write it). With the default, empty text and NULL cannot be told apart
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, IntegerType, StringType, StructField, StructType
 
 from farelens.operators import itineraries, joins
-from farelens.schemas import MERGED, MERGED_FULL, NORM, POSTS, PROFILES, RAW, conform_schema
+from farelens.schemas import MERGED, MERGED_FULL, NORM, POSTS, PROFILES, RAW, SchemaMismatch, conform_schema
 from farelens.sources import files
 
 
@@ -39,15 +43,53 @@ def read_itinerary_csv(spark: SparkSession, path: str, *, null_value: str = "",
     return conform_schema(files.read_csv_typed(spark, path, as_declared, multi_line=multi_line, null_value=null_value), RAW)
 
 
+WRONG_TYPE = "incompatible column"
+
+
+def _typed(name: str, kind: DataType) -> Column:
+    """A text column as its declared type; a word in a number or flag column ends the job. Numbers out of range become NULL."""
+    text = F.col(name)
+    if isinstance(kind, StringType):
+        return text
+    readable = F.lower(text).isin("true", "false") if isinstance(kind, BooleanType) else text.try_cast(
+        "bigint" if isinstance(kind, IntegerType) else kind).isNotNull()
+    wrong = F.raise_error(F.concat(F.lit(f"{WRONG_TYPE} {name}: '"), text, F.lit(f"' is no {kind.simpleString()};"))).cast(kind)
+    return F.when(text.isNull() | readable, text.try_cast(kind)).otherwise(wrong).alias(name)
+
+
+def parse_itinerary_csv(spark: SparkSession, path: str, *, null_value: str = "", multi_line: bool = False) -> DataFrame:
+    """Headed itinerary files in any column order, parsed once: types are checked while the rows are read.
+
+    A missing column raises ``SchemaMismatch`` at once. A value of an incompatible type ends the job that
+    reads it, so a table that is being written does not appear; see ``checked``.
+    """
+    rows = files.read_csv_strings(spark, path, multi_line=multi_line, null_value=null_value)
+    return conform_schema(rows, StructType([StructField(n, StringType()) for n in RAW.fieldNames()])).select(*[_typed(f.name, f.dataType) for f in RAW.fields])
+
+
+@contextmanager
+def checked() -> Iterator[None]:
+    """Turn the failure of a job over ``parse_itinerary_csv`` rows of a wrong type into ``SchemaMismatch``."""
+    try:
+        yield
+    except Exception as failure:
+        wrong = re.search(f"{WRONG_TYPE} .*?;", str(failure), re.DOTALL)
+        if wrong:
+            raise SchemaMismatch(wrong[0].rstrip(";")) from failure
+        raise
+
+
 def segment_itinerary_files(spark: SparkSession, raw_path: str, out_path: str, *,
                             null_value: str = "", multi_line: bool = False) -> DataFrame:
     """Read itinerary CSV, segment it, and write the segmented table as Parquet.
 
     Arrays cannot travel in CSV, so the segmented table is written as Parquet, one file per
     input split; no shuffle is involved. ``multi_line`` is for text fields that hold newlines.
+    Fails if ``out_path`` exists. Files with a value of a wrong type raise ``SchemaMismatch``, and nothing is written.
     """
-    seg = itineraries.segment_itineraries(read_itinerary_csv(spark, raw_path, null_value=null_value, multi_line=multi_line))
-    files.write_table(seg, out_path)
+    seg = itineraries.segment_itineraries(parse_itinerary_csv(spark, raw_path, null_value=null_value, multi_line=multi_line))
+    with checked():
+        files.write_table(seg, out_path, overwrite=False)
     return files.read_table(spark, out_path)
 
 
@@ -59,11 +101,12 @@ def normalize_itinerary_files(spark: SparkSession, raw_path: str, out_path: str,
     is what a downstream reader of one file needs; turn it off for large outputs.
     ``multi_line`` is for text fields that hold newlines.
     """
-    norm = itineraries.normalize_itineraries(read_itinerary_csv(spark, raw_path, null_value=null_value, multi_line=multi_line))
-    if single_file:
-        files.write_csv_new(norm, out_path, null_value=null_value)
-    else:
-        files.write_csv_parallel(norm, out_path, overwrite=False, null_value=null_value)
+    norm = itineraries.normalize_itineraries(parse_itinerary_csv(spark, raw_path, null_value=null_value, multi_line=multi_line))
+    with checked():
+        if single_file:
+            files.write_csv_new(norm, out_path, null_value=null_value)
+        else:
+            files.write_csv_parallel(norm, out_path, overwrite=False, null_value=null_value)
     return read_normalized_csv(spark, out_path, null_value=null_value, multi_line=multi_line)
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.operators import audit, cleaning, fare_trends, fares, itineraries, profiling, segments_flown
+from farelens.operators import (audit, cleaning, fare_periods, fare_trends, fares, itineraries, journeys, network, profiling,
+                                segments_flown)
 from farelens.session import new_work_dir
 from farelens.sources.tables import load_itineraries
 
@@ -476,3 +477,23 @@ def predict_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_itineraries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Violations per consistency rule; accepted and contradictory rows go to tables in ``out_dir``."""
     return audit.audit_itineraries(load_itineraries(spark, data_dir), out_dir or new_work_dir(spark, "audit"))
+
+
+def planes_in_the_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and most planes at once in the air, per airline and UTC day."""
+    return network.planes_in_the_air(load_itineraries(spark, data_dir))
+
+
+def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of airports in the flight network."""
+    return network.airport_rank(load_itineraries(spark, data_dir))
+
+
+def cheapest_return_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest return trip per search date, route and outbound flight date."""
+    return journeys.cheapest_return_trips(load_itineraries(spark, data_dir))
+
+
+def fare_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady fares per route."""
+    return fare_periods.fare_breaks(load_itineraries(spark, data_dir))

@@ -291,6 +291,65 @@ MERGE_POSTS_PROFILES_FULL_SQL = (
 ENGAGEMENT_BY_RECORD_SQL = (f"SELECT *, avg(numbr_likes) AS avg_likes, avg(number_comments) AS avg_comments "
                             f"FROM ({MERGE_POSTS_PROFILES_SQL}) GROUP BY ALL")
 
+POSTS_WITH_PROFILE_THEN_SQL = """
+SELECT p.sid, p.post_id, p.profile_id, p.cts, p.numbr_likes, p.number_comments, r.sid AS pf_sid, r.cts AS pf_cts,
+       r.profile_name, r.following, r.followers, r.n_posts
+FROM posts p LEFT JOIN (SELECT * FROM profiles WHERE cts IS NOT NULL
+                        QUALIFY row_number() OVER (PARTITION BY profile_id, cts ORDER BY sid DESC) = 1) r
+  ON r.profile_id = p.profile_id AND r.cts <= p.cts
+QUALIFY row_number() OVER (PARTITION BY p.sid, p.post_id ORDER BY r.cts DESC NULLS LAST) = 1
+"""
+
+PROFILE_HISTORY_SQL = """
+WITH days AS (
+  SELECT *, row(profile_name, firstname_lastname, description, following, followers, n_posts, url, is_business_account) AS held
+  FROM profiles WHERE profile_id IS NOT NULL AND cts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY profile_id, cts ORDER BY sid DESC) = 1),
+starts AS (
+  SELECT * FROM days
+  WINDOW w AS (PARTITION BY profile_id ORDER BY cts)
+  QUALIFY row_number() OVER w = 1 OR lag(held::VARCHAR) OVER w <> held::VARCHAR)
+SELECT profile_id, cts AS valid_from, lead(cts) OVER (PARTITION BY profile_id ORDER BY cts) AS valid_to,
+       profile_name, firstname_lastname, description, following, followers, n_posts, url, is_business_account
+FROM starts
+"""
+
+STREAM_DISTINCT_POSTS_SQL = "SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY sid DESC) = 1"
+
+PLANES_IN_THE_AIR_SQL = """
+WITH flown AS (
+  SELECT unnest(string_split(segmentsAirlineCode, '||')) AS airline, unnest(string_split(segmentsDepartureAirportCode, '||')) AS a,
+         unnest(string_split(segmentsArrivalAirportCode, '||')) AS b,
+         TRY_CAST(unnest(string_split(segmentsDepartureTimeEpochSeconds, '||')) AS BIGINT) AS t0,
+         TRY_CAST(unnest(string_split(segmentsArrivalTimeEpochSeconds, '||')) AS BIGINT) AS t1
+  FROM itineraries),
+flights AS (SELECT DISTINCT * FROM flown WHERE airline <> '' AND t0 < t1),
+departures AS (SELECT airline, floor(t0 / 86400.0)::BIGINT AS day, count(*) AS departures FROM flights GROUP BY ALL),
+moments AS (
+  SELECT airline, day, greatest(t0, day * 86400) AS t FROM departures JOIN flights USING (airline)
+  WHERE t0 < (day + 1) * 86400 AND t1 > day * 86400
+  UNION SELECT airline, day, day * 86400 FROM departures),
+planes AS (
+  SELECT m.airline, m.day, m.t, count(f.t0) AS planes
+  FROM moments m LEFT JOIN flights f ON f.airline = m.airline AND f.t0 <= m.t AND f.t1 > m.t GROUP BY ALL)
+SELECT airline AS airlineCode, DATE '1970-01-01' + day::INTEGER AS day, departures, max(planes) AS peak_planes,
+       arg_min(t, (-planes, t)) AS peak_time
+FROM planes JOIN departures USING (airline, day) GROUP BY ALL
+"""
+
+CHEAPEST_RETURN_TRIPS_SQL = """
+WITH offers AS (
+  SELECT TRY_CAST(searchDate AS DATE) AS d, startingAirport AS a, destinationAirport AS b, TRY_CAST(flightDate AS DATE) AS f, totalFare AS fare
+  FROM itineraries
+  WHERE regexp_full_match(searchDate, '\\d{4}-\\d\\d-\\d\\d') AND regexp_full_match(flightDate, '\\d{4}-\\d\\d-\\d\\d')
+    AND totalFare::VARCHAR NOT IN ('nan', 'inf', '-inf'))
+SELECT o.d AS searchDate, o.a AS startingAirport, o.b AS destinationAirport, o.f AS flightDate,
+       arg_min(r.f, (r.fare, r.f)) AS return_flightDate, min(o.fare) AS outbound_totalFare, min(r.fare) AS return_totalFare,
+       min(o.fare) + min(r.fare) AS trip_totalFare
+FROM offers o JOIN offers r ON o.d = r.d AND o.a = r.b AND o.b = r.a AND r.f - o.f BETWEEN 1 AND 30
+GROUP BY o.d, o.a, o.b, o.f
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "fare_by_origin": FARE_BY_ORIGIN_SQL,
     "fare_by_destination": FARE_BY_DESTINATION_SQL,
@@ -376,4 +435,9 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_flights_by_route": FLIGHTS_BY_ROUTE_SQL,
     "stream_engagement_by_date": ENGAGEMENT_BY_DATE_SQL,
     "stream_merge_posts_profiles": MERGE_POSTS_PROFILES_SQL,
+    "posts_with_profile_then": POSTS_WITH_PROFILE_THEN_SQL,
+    "profile_history": PROFILE_HISTORY_SQL,
+    "stream_distinct_posts": STREAM_DISTINCT_POSTS_SQL,
+    "planes_in_the_air": PLANES_IN_THE_AIR_SQL,
+    "cheapest_return_trips": CHEAPEST_RETURN_TRIPS_SQL,
 }

@@ -54,9 +54,9 @@ def read_tsv_typed(spark: SparkSession, path: str, schema: StructType, *, multi_
 
 
 def read_csv_strings(spark: SparkSession, path: str, *, sep: str = ",", encoding: str = "UTF-8",
-                     multi_line: bool = False) -> DataFrame:
+                     multi_line: bool = False, null_value: str = "") -> DataFrame:
     """Delimited files with names from the header and every column a string."""
-    return spark.read.csv(path, sep=sep, header=True, encoding=encoding, multiLine=multi_line, **_QUOTING)
+    return spark.read.csv(path, sep=sep, header=True, encoding=encoding, multiLine=multi_line, nullValue=null_value, **_QUOTING)
 
 
 def read_tsv_encoded(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", *,

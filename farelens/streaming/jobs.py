@@ -16,7 +16,7 @@ lost and none is written twice.
 
 from __future__ import annotations
 
-import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from farelens.operators import engagement, fares, itineraries, joins
 from farelens.schemas import POSTS, RAW
+from farelens.sources.versions import complete_versions, write_version
 
 
 def read_arriving(spark: SparkSession, source_dir: str, schema: StructType, *,
@@ -43,7 +44,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def _publish_result(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{path}/version-{time.time_ns():020d}")
+        write_version(batch, path, batch_id, uuid.uuid4().hex)
     return write
 
 
@@ -108,6 +109,24 @@ def merge_posts_profiles_stream(spark: SparkSession, source_dir: str, profiles:
 
 def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current content of a streaming job's output: appended rows, or the latest complete result."""
-    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/version-*/_SUCCESS")
-    versions = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
-    return spark.read.parquet(max((v.getPath().getParent().toString() for v in versions or []), default=out_dir))
+    return spark.read.parquet(max(complete_versions(spark, out_dir), default=out_dir))
+
+
+def distinct_posts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, *,
+                          available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep the newest record of every post over all arrived posts, however late a record comes.
+
+    Each batch adds the newest of its own records per post to the stored table; ``read_distinct_posts``
+    settles between batches. So a batch costs no more than its own rows, no state grows with the
+    number of posts, and a batch written twice after a failure changes nothing.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        engagement.newest_posts(batch).write.mode("append").parquet(out_dir)
+
+    posts = read_arriving(spark, source_dir, POSTS, files_per_batch=files_per_batch)
+    return _run(posts.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add), available_now)
+
+
+def read_distinct_posts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per post: its record with the highest ``sid`` among all that ``distinct_posts_stream`` has stored."""
+    return engagement.newest_posts(spark.read.schema(POSTS).parquet(out_dir))
