@@ -5,9 +5,9 @@ a text that was copied a million times takes part once. For each remaining set,
 hash functions are minimised over its shingles; sets that agree in a whole band of minima meet in
 a bucket. A bucket does not emit all pairs: each member is paired with one leader. Pairs whose
 signatures agree well enough are confirmed on the full sets, and confirmed links are joined into
-components. In buckets that still hold several components, members are then paired with those of
-other components whose signatures agree best with theirs. Each turn looks further down these lists,
-until no pair of different components that meets in a bucket and agrees well enough is untested.
+components. Where a bucket still holds several components, the full sets of its members are brought
+together, a bounded share against another, and all their intersections are counted at once. Of the
+links found there, only those that join two components leave the task: fewer than it has members.
 
 With 32 bands of 4 minima, two sets of similarity 0.75 miss every common bucket with a
 probability of 5 in a million.
@@ -32,8 +32,7 @@ from farelens.llm.wordhash import WordHasher, inside, join_hashes, mix, runs
 SHINGLE = 5
 SIMILARITY = 75  # percent
 BANDS, ROWS = 32, 4
-PARTNERS = 2  # that a member chooses in the first turn
-WIDER = 8  # times as many in each further turn
+COLUMNS = 4096  # shared shingles that are counted at once
 SHARE = 1000  # members of a large bucket that are compared at once with as many others
 NO_ID = -(1 << 63)
 SLACK = 0.15  # signatures may fall short of the similarity by about four standard deviations
@@ -112,38 +111,48 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
 
 
-def closest(group: np.ndarray, root: np.ndarray, signature: np.ndarray, least: float, most: int,
-            side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of one group whose signatures agree best across components.
-
-    Rows are sorted by ``group``. A row chooses up to ``most`` partners of other components that
-    have as many rows in the group as its own, or more. Rows on the same ``side`` of a group are not
-    compared, except on side 0.
+def intersections(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of common members of every two sets, as products of the table of members that several sets have."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    members = np.concatenate(sets)
+    order = np.argsort(members, kind="stable")
+    members, owner = members[order], owner[order]
+    column = np.cumsum(np.r_[True, members[1:] != members[:-1]]) - 1
+    shared = np.bincount(column) > 1
+    column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        held = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - first)), np.float32)
+        held[owner[a:b], column[a:b] - first] = 1
+        common += held @ held.T
+    return common
+
+
+def joining_links(sets: list[np.ndarray], root: np.ndarray, side: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Links between sets of different components, no more than it takes to join all components that have any.
+
+    Sets on the same side are not compared, except on side 0.
     """
-    _, own, size = np.unique(np.stack([group, root], 1), axis=0, return_inverse=True, return_counts=True)
-    size = size[own.ravel()]
-    one, two, agreed = [], [], []
-    for lag in range(1, len(group)):
-        i = np.flatnonzero(group[lag:] == group[:-lag])
-        if not len(i):
-            break
-        i = i[root[i] != root[i + lag]]
-        if side is not None:
-            i = i[(side[i] != side[i + lag]) | (side[i] == 0)]
-        agree = (signature[i] == signature[i + lag]).mean(axis=1)
-        good = agree >= least
-        one.append(i[good])
-        two.append(i[good] + lag)
-        agreed.append(agree[good])
-    if not one:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    one, two, agree = np.concatenate(one + two), np.concatenate(two + one), np.concatenate(agreed + agreed)
-    chooses = size[one] <= size[two]
-    one, two, agree = one[chooses], two[chooses], agree[chooses]
-    order = np.lexsort((-agree, one))
-    one, two = one[order], two[order]
-    rank = np.arange(len(one)) - np.searchsorted(one, one)
-    return one[rank < most], two[rank < most]
+    common = intersections(sets)
+    size = np.array([len(x) for x in sets], np.float32)
+    linked = 100 * common >= similarity * (size[:, None] + size - common)
+    linked &= (root[:, None] != root) & ((side[:, None] != side) | (side == 0))
+    one, two = np.nonzero(np.triu(linked))
+    component = {r: r for r in root.tolist()}
+
+    def find(r: int) -> int:
+        while component[r] != r:
+            component[r] = r = component[component[r]]
+        return r
+
+    links = []
+    for i, j in zip(one.tolist(), two.tolist()):
+        a, b = find(root[i].item()), find(root[j].item())
+        if a != b:
+            component[a] = b
+            links.append((i, j))
+    return links
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -171,42 +180,33 @@ def _blocks(members: DataFrame) -> DataFrame:
     return rows.select("node", "root", group.alias("group"), side.cast("int").alias("side"))
 
 
-def _closest_pairs(members: DataFrame, sets: DataFrame, most: int, similarity: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different components in a bucket whose signatures agree best.
+def _block_links(members: DataFrame, docs: DataFrame, owners: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the components which still meet in a bucket.
 
-    A member chooses up to ``most`` partners in each group. ``more`` marks pairs of members that may
-    have further ones; where no pair is marked, these are all pairs that agree well enough.
+    Sets travel with half of each hash; links are confirmed on whole hashes later.
     """
-    least = _agreement(similarity)
-    schema = pa.schema({"group": pa.int64(), "side": pa.int32(), "node": pa.int64(), "root": pa.int64(), "signature": pa.binary()})
+    schema = pa.schema({"group": pa.int64(), "side": pa.int32(), "node": pa.int64(), "root": pa.int64(), "members": pa.binary()})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []  # rows of a group that may go on in the next batch
         for batch in chain(batches, [None]):
-            table = pa.Table.from_batches(rest + ([] if batch is None else [batch.cast(schema)]), schema)
+            table = pa.Table.from_batches(rest + ([] if batch is None else [batch.cast(schema)]), schema).combine_chunks()
             if not len(table):
                 continue
             group, side, node, root = (table[name].to_numpy() for name in ("group", "side", "node", "root"))
-            ends = np.flatnonzero(group[1:] != group[:-1]) + 1
-            if batch is None:
-                ends = np.r_[ends, len(group)]
-            a = 0
-            while len(ends) and a < ends[-1]:
-                b = int(ends[max(np.searchsorted(ends, a + SHARE, side="right") - 1, np.searchsorted(ends, a, side="right"))])
-                signature = np.frombuffer(b"".join(table["signature"][a:b].to_pylist()), np.uint8).reshape(b - a, BANDS * ROWS)
-                one, two = closest(group[a:b], root[a:b], signature, least, most, side[a:b])
-                more = np.bincount(one, minlength=b - a)[one] >= most
-                one, two = node[a:b][one], node[a:b][two]
-                for i in range(0, len(one), 1 << 16):
-                    x, y = one[i:i + (1 << 16)], two[i:i + (1 << 16)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(more[i:i + (1 << 16)])],
-                                                     ["a", "b", "more"])
-                a = b
-            rest = table.slice(a).to_batches()
-
-    rows = _blocks(members).join(sets.select("node", "signature"), "node").select("group", "side", "node", "root", "signature")
-    pairs = rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint, more boolean")
-    return pairs.groupBy("a", "b").agg(F.max("more").alias("more"))
+            ends = (np.flatnonzero(group[1:] != group[:-1]) + 1).tolist() + ([len(group)] if batch is None else [])
+            found = []
+            for a, b in zip([0, *ends], ends):
+                sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["members"][a:b]]
+                found += [(int(node[a + i]), int(node[a + j])) for i, j in joining_links(sets, root[a:b], side[a:b], similarity)]
+            one, two = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
+            rest = table.slice(ends[-1] if ends else 0).to_batches()
+
+    blocks = save(_blocks(members), "blocks")
+    sets = _full_sets(blocks.select("node").distinct(), docs, owners, shingle, np.uint32)
+    rows = blocks.join(sets, "node").select("group", "side", "node", "root", "members")
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def _agreement(similarity: int) -> float:
@@ -249,12 +249,12 @@ def _store_rows(rows: DataFrame) -> SortedStore:
     return SortedStore(folder, bounds)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, owners: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """Pairs that reach the similarity on their full shingle sets.
+def _full_sets(nodes: DataFrame, docs: DataFrame, owners: DataFrame, shingle: int, kind: type = np.uint64) -> DataFrame:
+    """``node`` and ``members``: the shingle hashes of the sets in question, or their upper halves (``np.uint32``).
 
-    Only the texts in question are cut into shingles again, where they are read.
+    Only their texts are cut into shingles again, where they are read.
     """
-    wanted = _store_rows(owners.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"))
+    wanted = _store_rows(owners.join(nodes, "node"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -262,9 +262,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, owners: DataFrame, shingle: in
             keys, back = np.unique(_row_keys(*(batch.column(i).to_numpy() for i in (0, 1))), return_inverse=True)
             texts = batch.column(2).filter(pa.array(wanted.find(keys)[0][back]))
             sets = [members for members in shingle_sets(hasher, texts, shingle) if len(members)]
-            yield pa.RecordBatch.from_arrays([pa.array(map(set_key, sets), pa.int64()), pa.array([m.tobytes() for m in sets], pa.binary())],
+            halves = np.uint64(64 - 8 * np.dtype(kind).itemsize)
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_key, sets), pa.int64()), pa.array([(m >> halves).astype(kind).tobytes() for m in sets], pa.binary())],
                                              ["node", "members"])
 
+    return save(docs.mapInArrow(cut, "node bigint, members binary"), "members").dropDuplicates(["node"])
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, owners: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """Pairs that reach the similarity on their full shingle sets."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed = []
@@ -276,11 +283,15 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, owners: DataFrame, shingle: in
                 passed.append(100 * common >= similarity * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(passed))
 
-    sets = save(docs.mapInArrow(cut, "node bigint, members binary"), "members").dropDuplicates(["node"])
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), docs, owners, shingle)
     one, two = (sets.select(F.col("node").alias(name), F.col("members").alias(f"m{name}")) for name in "ab")
     return pairs.join(one, "a").join(two, "b").select("a", "b", "ma", "mb").mapInArrow(confirm, "a bigint, b bigint")
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+
+
 def _keyed(docs: DataFrame, text: str, doc_id: str, content: Column | None = None) -> DataFrame:
     """``doc_id`` (NO_ID for NULL), ``tag`` and the text, or ``content`` instead of it."""
     body = F.col(text).cast("string")
@@ -315,25 +326,13 @@ def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     members = save(members.join(shared, "bucket"), "buckets")
     members = members.drop("met").join(members.groupBy("node").agg(F.sum("met").alias("met")), "node")
     rooted = members.withColumn("root", F.col("node"))
-    pairs = tested = save(_alike(_with_leaders(rooted), sets, similarity), "pairs")
-    links = roots = None
-    most, more = PARTNERS, True
-    while True:
-        found = save(_confirmed(pairs, docs, owners, shingle, similarity), "found") if not pairs.isEmpty() else pairs
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = save(connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "roots")
-            rooted = members.join(roots, "node", "left").select("node", "bucket", "met", F.coalesce("root", "node").alias("root"))
-        if not more:
-            break
-        chosen = save(_closest_pairs(rooted, sets, most, similarity), "chosen")
-        more = not chosen.where("more").isEmpty()
-        pairs = save(chosen.select("a", "b").join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.union(pairs)
-        most *= WIDER
+    pairs = save(_alike(_with_leaders(rooted), sets, similarity), "pairs")
+    links = save(_confirmed(pairs, docs, owners, shingle, similarity), "links")
+    rooted = members.join(_roots(links), "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root"))
+    more = save(_block_links(rooted, docs, owners, shingle, similarity), "block-links")
+    roots = save(_roots(links.union(_confirmed(more, docs, owners, shingle, similarity))), "roots")
     rows = rows.select("doc_id", "tag", "n_shingles", "node")
-    rows = rows.join(roots, "node", "left") if roots is not None else rows.withColumn("root", F.lit(None).cast("bigint"))
-    rows = rows.select("doc_id", "tag", "n_shingles", F.coalesce("root", "node").alias("root"))
+    rows = rows.join(roots, "node", "left").select("doc_id", "tag", "n_shingles", F.coalesce("root", "node").alias("root"))
     least = rows.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "tag")).alias("least"))
     stays = F.col("root").isNull() | (F.struct("doc_id", "tag") == F.col("least"))
     return rows.join(least, "root", "left").select(

@@ -6,7 +6,7 @@ import numpy as np
 
 from farelens.llm import nearcopies
 from farelens.llm.components import connected_components
-from farelens.llm.nearcopies import closest, group_near_copies, near_copy_groups, remove_near_copies
+from farelens.llm.nearcopies import group_near_copies, intersections, joining_links, near_copy_groups, remove_near_copies
 
 
 def brute_sets(texts):
@@ -82,13 +82,20 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert connected_components(spark.createDataFrame([], "u long, v long")).count() == 0
 
 
-def test_closest_partners_lie_in_other_components_of_the_same_group():
-    signature = np.repeat(np.array([[1], [1], [2], [1], [1]], np.uint8), 128, axis=1)
-    signature[1, :20] = 9
-    group, root = np.array([5, 5, 5, 5, 8]), np.array([1, 2, 3, 4, 5])
-    one, two = closest(group, root, signature, 0.6, 1)
-    assert sorted(zip(one.tolist(), two.tolist())) == [(0, 3), (1, 3), (3, 0)]
-    assert not len(closest(group, np.ones(5), signature, 0.6, 1)[0])
+def test_intersections_of_sets(monkeypatch):
+    monkeypatch.setattr(nearcopies, "COLUMNS", 7)
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 90, rng.integers(1, 60))).astype(np.uint32) for _ in range(40)]
+    common = intersections(sets)
+    assert all(common[i, j] == len(np.intersect1d(sets[i], sets[j])) for i in range(40) for j in range(40))
+
+
+def test_few_links_join_all_components_of_a_group():
+    sets = [np.arange(100, dtype=np.uint32)] * 5 + [np.arange(500, 600, dtype=np.uint32)]
+    root = np.array([1, 2, 3, 3, 4, 5])
+    assert len(joining_links(sets, root, np.zeros(6), 75)) == 3
+    assert joining_links(sets, root, np.array([1, 1, 1, 1, 1, 2]), 75) == []
+    assert len(joining_links(sets, root, np.array([1, 1, 1, 1, 2, 2]), 75)) == 3
 
 
 def test_groups_that_leaders_do_not_connect_are_found(spark, monkeypatch):
@@ -115,15 +122,16 @@ def test_links_below_many_closer_looking_partners_are_found(spark, monkeypatch):
 
 
 def test_all_members_of_a_large_bucket_are_compared(spark):
-    """One bucket of 2,600 members, a large component among them, in which few signatures agree."""
-    rng = np.random.default_rng(4)
-    signature = rng.integers(0, 256, (2600, 128), np.uint8)
-    expected = set()
-    for i in range(0, 1300, 13):
-        signature[2599 - i] = signature[i]
-        expected.add((i, 2599 - i))
+    """One bucket of 2,600 members, a large component among them, meets share by share."""
     roots = [i if i < 1400 else 1400 for i in range(2600)]
-    sets = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(signature)], "node bigint, signature binary")
-    members = spark.createDataFrame([(i, 7, 1, r) for i, r in enumerate(roots)], "node bigint, bucket bigint, met bigint, root bigint")
-    rows = nearcopies._closest_pairs(members, sets, 2, 75).collect()
-    assert {(r.a, r.b) for r in rows} == expected and not any(r.more for r in rows)
+    members = spark.createDataFrame([(i, 7, r) for i, r in enumerate(roots)], "node bigint, bucket bigint, root bigint")
+    groups = {}
+    for r in nearcopies._blocks(members).collect():
+        groups.setdefault(r.group, []).append((r.node, r.side))
+    met = np.zeros((2600, 2600), bool)
+    for group in groups.values():
+        assert len(group) < 2500
+        node, side = np.array(group).T
+        met[np.ix_(node, node)] |= (side[:, None] != side) | (side == 0)
+    roots = np.array(roots)
+    assert (met | (roots[:, None] == roots)).all()
