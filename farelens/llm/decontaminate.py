@@ -46,8 +46,10 @@ class Windows:
             fits = inside(firsts, size)
             if size < window:
                 fits &= np.repeat(counts == size, counts)
-            at = np.flatnonzero(fits)
-            n = min(shingle, size)
+            at, n = np.flatnonzero(fits), min(shingle, size)
+            owner, whole = np.repeat(np.arange(len(items)), counts)[at], runs(hashes, size)[at]
+            order = np.lexsort((whole, owner))  # an item keeps equal windows once
+            at = np.sort(at[order[np.r_[True, (np.diff(whole[order]) != 0) | (np.diff(owner[order]) != 0)]]])
             grams = runs(hashes, n)
             self.size.append(int(n))
             self.length.append(int(size))
@@ -132,6 +134,19 @@ def _find(windows: Windows, hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.
     return tuple(np.concatenate(found, axis=1))
 
 
+def _joined(doc: np.ndarray, start: np.ndarray, length: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same words by fewer occurrences: those of one item that overlap or touch in a text become one."""
+    if not len(doc):
+        return doc, start, length, item
+    order = np.lexsort((start, item, doc))
+    doc, start, length, item = (x[order] for x in (doc, start, length, item))
+    # All windows of an item are equally long, so an occurrence ends after those that start before it.
+    opens = np.r_[True, (np.diff(doc) != 0) | (np.diff(item) != 0) | (start[1:] > (start + length)[:-1])]
+    first = np.flatnonzero(opens)
+    last = np.r_[first[1:], len(doc)] - 1
+    return doc[first], start[first], start[last] + length[last] - start[first], item[first]
+
+
 def _item_blocks(items: DataFrame, item_id: str, text: str, block_words: int) -> Iterator[list[tuple[str, str]]]:
     """All items with text, in blocks of about ``block_words`` words, one partition at a time."""
     block, size = [], 0
@@ -193,8 +208,8 @@ def _mark(docs: DataFrame, text: str, block, kept: list[str] | None) -> DataFram
             old = batch.column(names.index(FOUND)).to_pylist()
             if block is not None:
                 found = _find(block.value, hashes, firsts)
-                for doc, start, length, item in zip(*(x.tolist() for x in found)):
-                    old[doc] = [*old[doc], {"item": block.value.names[item], "start": start, "length": length}]
+                for doc, start, length, item in zip(*(x.tolist() for x in _joined(*found))):
+                    old[doc].append({"item": block.value.names[item], "start": start, "length": length})
             columns = [batch.column(i) for i, name in enumerate(names) if name != FOUND]
             if kept is None:
                 at = names.index(FOUND)

@@ -209,7 +209,13 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
 
 
 def keep_recognised(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.5) -> DataFrame:
-    """Documents whose language is recognised with at least ``least_score``."""
+    """Documents whose language is recognised with at least ``least_score``.
+
+    A model that was trained without any labelled document knows no language and rejects nothing:
+    all documents stay.
+    """
+    if not model.languages:
+        return docs
     at = docs.columns.index(text)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

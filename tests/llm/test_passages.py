@@ -68,6 +68,13 @@ def brute_repeats(rows, span):
     return out
 
 
+def test_one_word_repeated_often_on_both_sides(spark):
+    docs = spark.createDataFrame([(1, "same " * 100_000), (2, "other " + "same " * 12), (3, "same " * 13 + "end")], "doc_id long, text string")
+    items = spark.createDataFrame([("long", "Same " * 100_000), ("short", "same")], "item_id string, text string")
+    rows = {r.doc_id: (r.n_words, r.n_hit, r.hit_items) for r in find_benchmark_passages(docs, items).collect()}
+    assert rows == {1: (100_000, 100_000, ["long", "short"]), 2: (13, 12, ["short"]), 3: (14, 13, ["long", "short"])}
+
+
 def test_repeated_passages_match_brute_force(spark):
     texts = made_up_texts(80, 2, "abcdefgh", 200)
     rows = [(i * 7 % 97 if i else None, t) for i, t in enumerate(texts)]
