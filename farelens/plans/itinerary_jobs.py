@@ -494,6 +494,11 @@ def cheapest_return_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.cheapest_return_trips(load_itineraries(spark, data_dir))
 
 
+def cheapest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest journey between any two airports per search date, changes between itineraries included."""
+    return journeys.cheapest_connections(load_itineraries(spark, data_dir))
+
+
 def fare_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of steady fares per route."""
     return fare_periods.fare_breaks(load_itineraries(spark, data_dir))

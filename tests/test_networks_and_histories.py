@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from farelens.functions.segments import split_segment_ints, split_segment_longs
-from farelens.operators import engagement, fare_periods, itineraries, network, profile_versions
+from farelens.operators import engagement, fare_periods, itineraries, journeys, network, profile_versions
 from farelens.plans import engagement_jobs, flows, itinerary_jobs
 from farelens.schemas import POSTS, PROFILES, RAW, SchemaMismatch
 from farelens.sources import files
@@ -174,3 +174,50 @@ def test_itinerary_files_are_parsed_once_and_reject_wrong_types(spark):
 def test_spaces_and_plus_signs_belong_to_integers(spark):
     row = spark.createDataFrame([(" 3||+5||-7||1.0||None||||9999999999",)], "t string").select(split_segment_ints("t"), split_segment_longs("t")).first()
     assert list(row) == [[3, 5, -7, None, None, None, None], [3, 5, -7, None, None, None, 9999999999]]
+
+
+def brute_connections(offers):
+    """Lowest fares by extending every journey until none gets cheaper."""
+    lowest, single = {}, {}
+    for searched in {o[0] for o in offers}:
+        flights = [o[1:] for o in offers if o[0] == searched]
+        for origin in {f[0] for f in flights}:
+            fares = {i: f[4] for i, f in enumerate(flights) if f[0] == origin}
+            for i, fare in fares.items():
+                key = (searched, origin, flights[i][1])
+                single[key] = min(fare, single.get(key, math.inf))
+            changed = list(fares)
+            while changed:
+                i = changed.pop()
+                for j, (a, _, departs, _, fare) in enumerate(flights):
+                    if a == flights[i][1] and 3600 <= departs - flights[i][3] <= 86400 and fares[i] + fare < fares.get(j, math.inf) - 1e-9:
+                        fares[j] = fares[i] + fare
+                        changed.append(j)
+            for i, fare in fares.items():
+                key = (searched, origin, flights[i][1])
+                lowest[key] = min(fare, lowest.get(key, math.inf))
+    return {k: (round(v, 6), single.get(k)) for k, v in lowest.items() if k[1] != k[2]}
+
+
+def test_cheapest_connections_match_brute_force(spark):
+    rng = random.Random(11)  # a made-up network with more airports than one task follows at a time
+    airports = [f"A{i:02}" for i in range(20)]
+    offers = []
+    for _ in range(700):
+        a, b = rng.choice(airports), rng.choice(airports)
+        departs = 1800 * rng.randint(0, 300)
+        offers.append((date(2022, 5, rng.choice([1, 1, 1, 2])), a, b, departs, departs + 1800 * rng.randint(1, 12), float(rng.randint(20, 900))))
+    offers += offers[:30] + [(date(2022, 5, 3), "X", "Y", 0, 60, 10.0), (date(2022, 5, 3), "Y", "Z", 3660, 7200, 10.0), (date(2022, 5, 3), "Y", "W", 3659, 7200, 10.0),
+                             (date(2022, 5, 3), "Z", "V", 93600, 93700, 10.0), (date(2022, 5, 3), "Z", "U", 93601, 93700, 10.0)]
+
+    def row(searched, a, b, departs, arrives, fare):
+        return {"searchDate": searched.isoformat(), "startingAirport": a, "destinationAirport": b, "totalFare": fare,
+                "segmentsDepartureTimeEpochSeconds": f"{departs}||7", "segmentsArrivalTimeEpochSeconds": f"x||{arrives}"}
+
+    unfit = [row(date(2022, 5, 3), "X", "Q", *rest) for rest in ((5, 5, 1.0), (5, 9, 0.0), (5, 9, math.nan), (5, 9, math.inf), (5, 9, None), (5, "None", 1.0))]
+    raw = table(spark, RAW, [row(*o) for o in offers] + unfit + [row(date(2022, 5, 3), "X", None, 5, 9, 1.0)])
+    found = journeys.cheapest_connections(raw).collect()
+    got = {(r.searchDate, r.origin, r.destination): (round(r.lowest_totalFare, 6), r.single_totalFare) for r in found}
+    assert got == brute_connections(offers) and len(found) == len(got)
+    assert (date(2022, 5, 3), "X", "V") in got and (date(2022, 5, 3), "X", "U") not in got and (date(2022, 5, 3), "X", "W") not in got
+    assert journeys.cheapest_connections(raw.limit(0)).count() == 0
