@@ -14,6 +14,8 @@ steps are Spark's own expressions; lines that occur often are merged before each
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def _split(text: str | Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` looks into it for the items of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _words(line: str) -> Column:
     return F.split(line, " ", -1)
 
@@ -82,8 +89,9 @@ def _near_copies(docs: DataFrame, distinct: DataFrame, edit_words: int) -> DataF
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     wanted = distinct.join(halves.join(shared, "half").select("line").distinct(), "line")
     places = wanted.groupBy("place.id", "place.tag").agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
-    found = docs.join(places, ["id", "tag"]).select(_split("text").alias("lines"), F.explode("wanted").alias("w"))
-    found = found.select("w.line", "w.place", F.get("lines", F.col("w.place.number")).alias("text")).dropDuplicates(["line"])
+    texts = _with(_split("text"), lambda lines: F.transform("wanted", lambda w: F.struct(
+        w.getField("line").alias("line"), w.getField("place").alias("place"), F.get(lines, w.getField("place").getField("number")).alias("text"))))
+    found = docs.join(places, ["id", "tag"]).select(F.inline_outer(texts)).dropDuplicates(["line"])
     found = save(found, "lines").select("line", "place", _words("text").alias("words"))
     variants = _variants(found).join(found.select("line", "place"), "line")
     first = variants.groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -128,7 +136,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     lines = _split(body)
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
     left = F.array_except(numbers, "removed")
-    kept = F.when(F.col("removed").isNull(), body).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    kept = F.when(F.col("removed").isNull(), body).otherwise(_with(lines, lambda own: F.array_join(F.transform(left, lambda i: F.get(own, i)), "\n")))
     return rows.select("row", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), kept.alias("kept_text"))
 
 

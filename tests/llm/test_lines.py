@@ -63,6 +63,16 @@ def test_repeated_lines_match_brute_force(spark, sf_dir):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_texts_of_very_many_lines(spark):
+    """Time grows with the number of lines, not with its square."""
+    lines = [f"line {i} of a long text made up here, with more than ten words" if i % 3 else f"heading {i % 300}" for i in range(100000)]
+    kept = list(dict.fromkeys(lines))
+    docs = spark.createDataFrame([(1, "\n".join(lines[:50000])), (2, "\n".join(lines[50000:]))], "doc_id long, text string")
+    rows = remove_repeated_lines(docs, edit_words=99).orderBy("row.doc_id").collect()
+    assert "\n".join(r.kept_text for r in rows) == "\n".join(kept)
+    assert [r.n_lines - r.n_removed for r in rows] == [len(r.kept_text.split("\n")) for r in rows]
+
+
 def test_alignment_keeps_order():
     assert patience_align("a x b c d".split(), "a b c y d".split()) == [(0, 0), (2, 1), (3, 2), (4, 4)]
     assert patience_align("c a b".split(), "a b c".split()) == [(1, 0), (2, 1)]
