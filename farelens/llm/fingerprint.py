@@ -1,31 +1,34 @@
 """Fingerprints of texts from prefix polynomial hashes.
 
-The prefix array of a text holds the hash of each of its beginnings, modulo 2**64. The difference
+The prefix arrays of a text hold the hashes of each of its beginnings, modulo two primes. The difference
 of two entries, brought to a common power, is the hash of the span between them, so any two spans
 are compared in constant time and the longest common extension of two places is found by binary
 search. A fingerprint is the smallest hashes among all spans of a fixed length: equal texts have
 equal fingerprints, and the share of smallest hashes that two texts have in common tells how much
-text they share, wherever it stands.
+text they share, wherever it stands. These short spans are hashed modulo 2**64, which is faster and
+fails only for spans of hundreds of characters.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farelens.llm.exchange import part_count, text_batches
+from farelens.llm.exchange import text_batches
 from farelens.llm.wordhash import BASE, BASE_INVERSE, U64, mix
 
 SPAN = 24
 SIZE = 64
 BLOCK = 1 << 16
-NO_ID = -(1 << 63)
 
+PRIMES = (2**31 - 1, 2**31 - 19)
+BASES = (1_103_515_245, 1_566_083_941)
+_MODULI = np.array(PRIMES)[:, None]
 _POWER = np.cumprod(np.r_[U64(1), np.full(2 * BLOCK, BASE, U64)], dtype=U64)
 _INVERSE = np.cumprod(np.r_[U64(1), np.full(2 * BLOCK, BASE_INVERSE, U64)], dtype=U64)
 
@@ -34,19 +37,27 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def _powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of each base modulo its prime."""
+    powers = np.ones((2, 1), np.int64)
+    while powers.shape[1] < n:
+        step = np.array([[pow(base, powers.shape[1], prime)] for base, prime in zip(BASES, PRIMES)])
+        powers = np.concatenate([powers, powers * step % _MODULI], axis=1)
+    return powers[:, :n]
+
+
 class PrefixHashes:
-    """Prefix array of one text for comparing any of its spans with those of another."""
+    """Prefix arrays of one text for comparing any of its spans with those of another."""
 
     def __init__(self, text: str):
-        codes = mix(_codes(text).astype(U64) + U64(1))
+        codes = _codes(text).astype(np.int64) + 1
         self.length = len(codes)
-        powers = np.cumprod(np.r_[U64(1), np.full(self.length, BASE, U64)], dtype=U64)
-        self.sums = np.r_[U64(0), np.cumsum(codes * powers[:-1], dtype=U64)]
+        self.sums = np.zeros((2, self.length + 1), np.int64)
+        np.cumsum(codes * _powers(self.length) % _MODULI, axis=1, out=self.sums[:, 1:])
 
-    def span(self, start: int, end: int) -> int:
-        """Hash of the text from ``start`` to ``end``."""
-        value = int(self.sums[end]) - int(self.sums[start])
-        return value * pow(BASE_INVERSE, start, 1 << 64) % (1 << 64)
+    def span(self, start: int, end: int) -> tuple[int, ...]:
+        """Hashes of the text from ``start`` to ``end``."""
+        return tuple((int(sums[end]) - int(sums[start])) * pow(base, -start, prime) % prime for sums, base, prime in zip(self.sums, BASES, PRIMES))
 
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """How many characters from ``start`` on equal those of ``other`` from ``other_start`` on."""
@@ -100,78 +111,27 @@ def likeness(one: str, other: str, size: int = SIZE) -> float:
     return 2 * common / (1 + common)
 
 
-def range_bucket(value: Column, bounds: list[int]) -> Column:
-    """How many of the sorted bounds are at most ``value``, looked up in two steps."""
-    if not bounds:
-        return F.lit(0)
-    width = max(1, int(len(bounds) ** .5))
-    groups = [bounds[i:i + width] for i in range(0, len(bounds), width)]
-
-    def below(numbers: Column) -> Column:
-        return F.size(F.filter(numbers, lambda b: b <= value))
-
-    group = F.greatest(below(F.array(*(F.lit(g[0]) for g in groups))), F.lit(1))
-    inner = F.element_at(F.array(*(F.array(*map(F.lit, g)) for g in groups)), group)
-    return (group - 1) * width + below(inner)
+def fingerprint_documents(docs: DataFrame, text: str = "text", others: Sequence[str] = (), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The fingerprint of every row's text, and how it compares with the texts in the columns ``others``.
 
-
-def with_following(docs: DataFrame) -> DataFrame:
-    """Rows (``doc_id``, ``id``, ``text``) sorted by id in buckets, each followed by the first row of the next.
-
-    Buckets hold about equal shares of the documents; only their first ids pass the driver. ``extra``
-    marks the rows that only stand for the following document; the last bucket ends with the very
-    first one.
-    """
-    count = 4 * part_count(docs.sparkSession)
-    bounds = docs.approxQuantile("id", [i / count for i in range(1, count)], 1 / (4 * count))
-    placed = docs.withColumn("bucket", range_bucket(F.col("id"), sorted({int(b) for b in bounds})))
-    firsts = sorted((r.id, r.bucket) for r in placed.groupBy("bucket").agg(F.min("id").alias("id")).collect())
-    before = [(first, firsts[i - 1][1]) for i, (first, _) in enumerate(firsts)]
-    before = docs.sparkSession.createDataFrame(before, "id bigint, before int")
-    copies = F.array_compact(F.array(F.struct("bucket", F.lit(0).alias("extra")),
-                                     F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("bucket"), F.lit(1).alias("extra")))))
-    rows = placed.join(F.broadcast(before), "id", "left").select("id", "doc_id", "text", F.explode(copies).alias("copy"))
-    rows = rows.select("copy.bucket", "copy.extra", "id", "doc_id", "text")
-    return rows.repartition("bucket").sortWithinPartitions("bucket", "extra", "id", "text")
-
-
-def fingerprint_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Fingerprints of every text and of an edited one whose second half comes from the next document.
-
-    The last half (rounded down) of the characters gives way to as many first ones of the document
-    with the next id; after the last comes the first. Columns: ``doc_id``, ``n_chars``,
-    ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``, ``near_next``,
-    ``common_prefix`` (characters that the text and the edited one share from the start).
-
-    NULL texts are empty; a NULL id comes first; rows under one id follow in the order of their texts.
+    Returns ``row`` (the columns ``keep`` as they came), ``fingerprint`` and ``compared``, which holds for
+    each of ``others`` its ``fingerprint``, the ``likeness`` of both and ``common_prefix``, the number of
+    characters that they share from the start. NULL texts are empty; repeated rows are returned each.
     """
-    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    key = F.col(doc_id).cast("bigint")
-    rows = with_following(docs.select(key.alias("doc_id"), F.coalesce(key, F.lit(NO_ID)).alias("id"), body.alias("text")))
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "common_prefix"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in text_batches(batches, 4, 1 << 21):
-            out = []
-            for bucket, extra, _, key, text in zip(*(c.to_pylist() for c in batch.columns)):
-                print_here = fingerprint(text) if held or not extra else ""
-                if held and held[0] == bucket:
-                    _, old_key, old, old_print = held
-                    half = len(old) // 2
-                    edited = old[:len(old) - half] + text[:half]
-                    edited_print = fingerprint(edited)
-                    common = PrefixHashes(old).common_extension(0, PrefixHashes(edited), 0)
-                    out.append((old_key, len(old), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), old_print,
-                                edited_print, likeness(old_print, edited_print), likeness(old_print, print_here), common))
-                held = None if extra else (bucket, key, text, print_here)
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 0 else None) for i, c in enumerate(zip(*out))], names)
-
-    return rows.mapInArrow(compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-                                    "edited_fingerprint string, near_edited double, near_next double, common_prefix bigint")
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of the ``documents`` table."""
-    return fingerprint_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"text{i}") for i, c in enumerate([text, *others])]
+    rows = docs.select(F.struct(*keep).alias("row"), *texts)
+    compared = pa.list_(pa.struct({"fingerprint": pa.string(), "likeness": pa.float64(), "common_prefix": pa.int64()}))
+
+    def compare(text: str, others: list[str]) -> tuple[str, list[dict]]:
+        own, start = fingerprint(text), PrefixHashes(text) if others else None
+        prints = [own if other == text else fingerprint(other) for other in others]
+        return own, [{"fingerprint": p, "likeness": likeness(own, p), "common_prefix": start.common_extension(0, PrefixHashes(other), 0)}
+                     for other, p in zip(others, prints)]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, 1, 1 << 21):
+            prints, found = zip(*(compare(own, others) for own, *others in zip(*(c.to_pylist() for c in batch.columns[1:]))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints), pa.array(found, compared)], ["row", "fingerprint", "compared"])
+
+    added = StructType.fromDDL("fingerprint string, compared array<struct<fingerprint: string, likeness: double, common_prefix: bigint>>")
+    return rows.mapInArrow(scan, StructType([rows.schema["row"], *added]))

@@ -6,12 +6,14 @@ bytes, brought to a common power and mixed. Work goes through the buffer in bloc
 processor's cache, cut between words, so memory does not depend on how long a text is.
 
 Hashes are the same in every process and for every split of the data. Two different words share
-a hash with probability 2**-64.
+a hash with probability 2**-64. Arithmetic modulo 2**64 gives some long words of two letters the same
+polynomial whatever its base, so words of more than ``LONG`` bytes are hashed by BLAKE2 instead.
 """
 
 from __future__ import annotations
 
 import zlib
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 BLOCK = 1 << 18
+LONG = 128
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -66,10 +69,11 @@ class WordHasher:
     """Words of texts as arrays. ``separators``: the bytes between words. ``lower``: fold A-Z."""
 
     def __init__(self, separators: bytes = SPACE, lower: bool = True):
-        folded = np.arange(256)
+        folded = np.arange(256, dtype=np.uint8)
         if lower:
             folded[65:91] += 32
         self.is_word = ~np.isin(folded, np.frombuffer(separators, np.uint8))
+        self.folded = folded
         self.codes = mix(folded.astype(U64) + U64(0x1234567))
         self.power = self.inverse = np.ones(1, U64)
 
@@ -96,7 +100,10 @@ class WordHasher:
             self._grow(b - a)
             sums = np.zeros(b - a + 1, U64)
             np.cumsum(self.codes[data[a:b]] * self.power[:b - a], out=sums[1:])
-            hashes.append(mix((sums[end] - sums[start]) * self.inverse[start]))
+            found = mix((sums[end] - sums[start]) * self.inverse[start])
+            for i in np.flatnonzero(end - start > LONG).tolist():
+                found[i] = int.from_bytes(blake2b(self.folded[data[a + start[i]:a + end[i]]], digest_size=8).digest(), "little")
+            hashes.append(found)
             firsts.append(start + a)
             a = b
         if not hashes:

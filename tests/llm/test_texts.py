@@ -1,38 +1,49 @@
 """Fingerprints against plain string work, and language recognition on held-out documents."""
 
-import hashlib
+import random
 import zlib
 
-from farelens.llm.fingerprint import PrefixHashes, document_fingerprints, fingerprint, fingerprint_documents, likeness
+import pyarrow as pa
+
+from farelens.llm.fingerprint import SIZE, SPAN, PrefixHashes, fingerprint, fingerprint_documents, likeness, smallest_spans
 from farelens.llm.language_id import document_languages, keep_recognised, predict, train
+from farelens.llm.wordhash import WordHasher
 
 
-def check_fingerprints(rows, docs):
-    docs = sorted(docs, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
-    texts = [t or "" for _, t in docs]
-    assert len(rows) == len(docs)
-    found = {(r.doc_id, r.edited_sha256): r for r in rows}
-    for i, (key, _) in enumerate(docs):
-        text, following = texts[i], texts[(i + 1) % len(texts)]
-        half = len(text) // 2
-        edited = text[:len(text) - half] + following[:half]
-        r = found[key, hashlib.sha256(edited.encode()).hexdigest()]
-        assert (r.n_chars, r.fingerprint, r.edited_fingerprint) == (len(text), fingerprint(text), fingerprint(edited))
-        assert r.near_next == likeness(r.fingerprint, fingerprint(following))
-        same = next((k for k, (a, b) in enumerate(zip(text, edited)) if a != b), min(len(text), len(edited)))
-        assert r.common_prefix == same
-
-
-def test_fingerprints(spark, sf_dir):
-    odd = [(None, "x"), (3, None), (3, "b" * 70000), (3, "a\U0001F600é"), (9, ""), (1, "one two"), (1, "one two")]
-    docs = spark.createDataFrame([(k, t, 0) for k, t in odd], "doc_id long, text string, id int")
-    check_fingerprints(fingerprint_documents(docs).collect(), odd)
+def test_fingerprints(spark):
+    rows = [(None, "x", "x"), (3, None, "b"), (3, "b" * 70000, "b" * 69999 + "c"), (3, "a\U0001F600é", "a\U0001F600e"), (9, "", None), (1, "one two", ""), (1, "one two", "")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, other string, fingerprint int")
+    found = fingerprint_documents(docs, others=["other"], keep=["doc_id", "other", "fingerprint"]).collect()
+    assert len(found) == len(rows)
+    got = sorted((str(r.row), r.fingerprint, [tuple(c) for c in r.compared]) for r in found)
+    expected = []
+    for (key, text, other), row in zip(rows, docs.select("doc_id", "other", "fingerprint").collect()):
+        text, other = text or "", other or ""
+        same = next((k for k, (a, b) in enumerate(zip(text, other)) if a != b), min(len(text), len(other)))
+        expected.append((str(row), fingerprint(text), [(fingerprint(other), likeness(fingerprint(text), fingerprint(other)), same)]))
+    assert got == sorted(expected)
+    assert [r.compared for r in fingerprint_documents(docs).collect()] == [[]] * len(rows)
     assert fingerprint_documents(docs.limit(0)).count() == 0
-    table = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()]
-    rows = document_fingerprints(spark, sf_dir).collect()
-    check_fingerprints(rows, table)
-    long = [r for r in rows if r.n_chars > 500]
-    assert sum(r.near_edited > r.near_next for r in long) > .9 * len(long)
+
+
+def test_fingerprints_tell_how_much_text_is_shared():
+    rng = random.Random(3)
+    text, other = ("".join(rng.choices("abcdefgh ", k=20000)) for _ in range(2))
+    for share in (0, .25, .5, .75, 1):
+        cut = int(share * len(text))
+        assert abs(likeness(fingerprint(text), fingerprint(other[cut:] + text[:cut])) - share) < .15
+    spans = {text[i:i + SPAN] for i in range(len(text) - SPAN + 1)}
+    assert smallest_spans(text).tolist() == sorted(smallest_spans(s)[0] for s in spans)[:SIZE]
+
+
+def test_long_texts_of_two_letters_stay_apart():
+    """The two strings, equal but for swapped letters, share every polynomial hash modulo 2**64 with an odd base."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    assert PrefixHashes(one).span(0, 4096) != PrefixHashes(other).span(0, 4096)
+    assert PrefixHashes("x" + one).common_extension(0, PrefixHashes("x" + other), 0) == 1
+    words = WordHasher().column(pa.array([one, other, one.upper(), f"a {other} b"]))[0]
+    assert words[0] != words[1] and words[0] == words[2] and words[1] == words[4]
 
 
 def test_spans_compare_in_place():
