@@ -37,15 +37,17 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of each base modulo its prime."""
-    powers = np.ones((2, 1), np.int64)
+def _powers(n: int, powers: np.ndarray) -> np.ndarray:
+    """The first ``n`` powers of each base modulo its prime, from as many as are known."""
     while powers.shape[1] < n:
         step = np.array([[pow(base, powers.shape[1], prime)] for base, prime in zip(BASES, PRIMES)])
         powers = np.concatenate([powers, powers * step % _MODULI], axis=1)
     return powers[:, :n]
 
 
+_PRIME_POWERS = _powers(BLOCK, np.ones((2, 1), np.int64))
+
+
 class PrefixHashes:
     """Prefix arrays of one text for comparing any of its spans with those of another."""
 
@@ -53,7 +55,7 @@ class PrefixHashes:
         codes = _codes(text).astype(np.int64) + 1
         self.length = len(codes)
         self.sums = np.zeros((2, self.length + 1), np.int64)
-        np.cumsum(codes * _powers(self.length) % _MODULI, axis=1, out=self.sums[:, 1:])
+        np.cumsum(codes * _powers(self.length, _PRIME_POWERS) % _MODULI, axis=1, out=self.sums[:, 1:])
 
     def span(self, start: int, end: int) -> tuple[int, ...]:
         """Hashes of the text from ``start`` to ``end``."""
