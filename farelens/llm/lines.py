@@ -25,6 +25,11 @@ EDIT_WORDS = 10
 NO_ID = -(1 << 63)
 
 
+def _joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join by sorting. Written lines compress so well that Spark takes them for small, but to broadcast them unpacked fills the driver's memory."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _split(text: str | Column) -> Column:
     return F.split(text, "\n", -1)
 
@@ -87,17 +92,17 @@ def _near_copies(docs: DataFrame, distinct: DataFrame, edit_words: int) -> DataF
     """``line``: hashes of the lines that an earlier line equals but for one word."""
     halves = distinct.where(F.col("length") >= edit_words).select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
-    wanted = distinct.join(halves.join(shared, "half").select("line").distinct(), "line")
+    wanted = _joined(distinct, _joined(halves, shared, "half").select("line").distinct(), "line")
     places = wanted.groupBy("place.id", "place.tag").agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
     texts = _with(_split("text"), lambda lines: F.transform("wanted", lambda w: F.struct(
         w.getField("line").alias("line"), w.getField("place").alias("place"), F.get(lines, w.getField("place").getField("number")).alias("text"))))
-    found = docs.join(places, ["id", "tag"]).select(F.inline_outer(texts)).dropDuplicates(["line"])
+    found = _joined(docs, places, ["id", "tag"]).select(F.inline_outer(texts)).dropDuplicates(["line"])
     found = save(found, "lines").select("line", "place", _words("text").alias("words"))
-    variants = _variants(found).join(found.select("line", "place"), "line")
+    variants = _joined(_variants(found), found.select("line", "place"), "line")
     first = variants.groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = variants.join(first, "key").where("line <> first.line").select("line", F.col("first.line").alias("earlier")).distinct()
+    pairs = _joined(variants, first, "key").where("line <> first.line").select("line", F.col("first.line").alias("earlier")).distinct()
     texts = found.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
-    pairs = pairs.join(found.select("line", "words"), "line").join(texts, "earlier")
+    pairs = _joined(_joined(pairs, found.select("line", "words"), "line"), texts, "earlier")
     return pairs.where(_one_edit("words", "others")).select("line").distinct()
 
 
@@ -117,8 +122,8 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
         F.min("place").alias("place"), F.max("place").alias("last"), F.max("length").alias("length"), F.min("halves").alias("halves"))
     distinct = save(distinct, "distinct-lines")
     near = save(_near_copies(docs, distinct, edit_words), "near-lines").withColumn("near", F.lit(True))
-    repeated = distinct.select("line", "place", "last").join(near, "line", "left").where("near or place <> last")
-    places = lines.select(F.xxhash64("text").alias("line"), "id", "tag", "number").join(repeated, "line")
+    repeated = _joined(distinct.select("line", "place", "last"), near, "line", "left").where("near or place <> last")
+    places = _joined(lines.select(F.xxhash64("text").alias("line"), "id", "tag", "number"), repeated, "line")
     places = places.where(F.col("near").isNotNull() | (place != F.col("place")))
     return places.groupBy("id", "tag").agg(F.collect_set("number").alias("removed"))
 
@@ -131,7 +136,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     """
     removed = find_repeated_lines(docs, text, doc_id, edit_words)
     rows = _keyed(docs, text, doc_id, F.struct(*docs.columns).alias("row"))
-    rows = rows.join(removed, ["id", "tag"], "left")
+    rows = _joined(rows, removed, ["id", "tag"], "left")
     body = F.col("row").getField(text).cast("string")
     lines = _split(body)
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)

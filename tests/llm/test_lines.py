@@ -3,9 +3,11 @@
 import random
 import re
 
+from farelens.llm import lines
 from farelens.llm.license_texts import LICENSES
 from farelens.llm.licenses import document_licenses, find_licenses, patience_align
 from farelens.llm.lines import remove_repeated_lines, repeated_lines
+from farelens.llm.tables import save
 
 
 def one_edit(a, b):
@@ -73,6 +75,17 @@ def test_texts_of_very_many_lines(spark):
     assert [r.n_lines - r.n_removed for r in rows] == [len(r.kept_text.split("\n")) for r in rows]
 
 
+def test_no_lines_are_gathered_on_the_driver(spark, monkeypatch):
+    """Written lines look small to Spark, but unpacked they may not fit the driver."""
+    plans = []
+    monkeypatch.setattr(lines, "save", lambda table, label: plans.append(table) or save(table, label))
+    words = "this line was made up for the test and has {} different word".split(" ")
+    rows = [(i, "\n".join(" ".join(words).format(f"{i}-{j}") for j in range(20))) for i in range(20)]
+    plans.append(remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [r.n_removed for r in plans[-1].orderBy("row.doc_id").collect()] == [19] + [20] * 19
+    assert not [p for p in plans if "Broadcast" in p._jdf.queryExecution().executedPlan().toString()]
+
+
 def test_alignment_keeps_order():
     assert patience_align("a x b c d".split(), "a b c y d".split()) == [(0, 0), (2, 1), (3, 2), (4, 4)]
     assert patience_align("c a b".split(), "a b c".split()) == [(1, 0), (2, 1)]
