@@ -98,8 +98,9 @@ def _near_copies(docs: DataFrame, distinct: DataFrame, edit_words: int) -> DataF
         w.getField("line").alias("line"), w.getField("place").alias("place"), F.get(lines, w.getField("place").getField("number")).alias("text"))))
     found = _joined(docs, places, ["id", "tag"]).select(F.inline_outer(texts)).dropDuplicates(["line"])
     found = save(found, "lines").select("line", "place", _words("text").alias("words"))
-    variants = _joined(_variants(found), found.select("line", "place"), "line")
-    first = variants.groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    variants = _variants(found)  # most keys are of one line only; they go before places are added
+    variants = _joined(variants, variants.groupBy("key").count().where("count > 1").select("key"), "key")
+    first = _joined(variants, found.select("line", "place"), "line").groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"))
     pairs = _joined(variants, first, "key").where("line <> first.line").select("line", F.col("first.line").alias("earlier")).distinct()
     texts = found.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
     pairs = _joined(_joined(pairs, found.select("line", "words"), "line"), texts, "earlier")
@@ -121,8 +122,8 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     distinct = lengths.select("line", "place", "length", halves.alias("halves")).groupBy("line").agg(
         F.min("place").alias("place"), F.max("place").alias("last"), F.max("length").alias("length"), F.min("halves").alias("halves"))
     distinct = save(distinct, "distinct-lines")
-    near = save(_near_copies(docs, distinct, edit_words), "near-lines").withColumn("near", F.lit(True))
-    repeated = _joined(distinct.select("line", "place", "last"), near, "line", "left").where("near or place <> last")
+    near = _near_copies(docs, distinct, edit_words).withColumn("near", F.lit(True))
+    repeated = save(_joined(distinct.select("line", "place", "last"), near, "line", "left").where("near or place <> last"), "repeated-lines")
     places = _joined(lines.select(F.xxhash64("text").alias("line"), "id", "tag", "number"), repeated, "line")
     places = places.where(F.col("near").isNotNull() | (place != F.col("place")))
     return places.groupBy("id", "tag").agg(F.collect_set("number").alias("removed"))
