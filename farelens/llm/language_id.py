@@ -115,8 +115,19 @@ def _sample(docs: DataFrame, per_language: int) -> list[tuple[str, np.ndarray, n
             yield pa.record_batch({"lang": batch.column(0), "features": pa.array([f.astype("<u2").tobytes() for f, _ in rows], pa.binary()),
                                    "shares": pa.array([(n / max(1, n.sum())).astype("<f4").tobytes() for _, n in rows], pa.binary())})
 
-    rows = chosen.select("lang", "text").mapInArrow(extract, "lang string, features binary, shares binary").collect()
-    return [(r.lang, np.frombuffer(r.features, "<u2").astype(np.int64), np.frombuffer(r.shares, "<f4")) for r in rows]
+    rows = chosen.select("lang", "text").mapInArrow(extract, "lang string, features binary, shares binary").toArrow()
+    return [(lang.as_py(), np.frombuffer(at.as_buffer(), "<u2"), np.frombuffer(share.as_buffer(), "<f4")) for lang, at, share in zip(*rows.columns)]
+
+
+def _weighted(sample: list[tuple[str, np.ndarray, np.ndarray]], rarity: np.ndarray, languages: list[str]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Each text's language, features and values, the offset last: slices of two arrays, whose memory is free again after the fit."""
+    ends = np.cumsum([len(at) + 1 for _, at, _ in sample])
+    features, values, rows = np.full(ends[-1], FEATURES, np.int32), np.ones(ends[-1]), []
+    for end, (lang, at, share) in zip(ends.tolist(), sample):
+        start = end - len(at) - 1
+        features[start:end - 1], values[start:end - 1] = at, share * rarity[at] * 10
+        rows.append((languages.index(lang), features[start:end], values[start:end]))
+    return rows
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -161,7 +172,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str =
     rarity = np.log((1 + total) / (1 + frequency)) + 1
     sample = _sample(docs, per_language)
     languages = sorted({x for x, _, _ in sample})
-    rows = [(languages.index(x), np.r_[at, FEATURES], np.r_[share * rarity[at] * 10, 1.0]) for x, at, share in sample]
+    rows = _weighted(sample, rarity, languages)
     fitted, kept = [r for i, r in enumerate(rows) if i % 5], rows[::5]
     weights = follow_the_leader(fitted or kept, len(languages))
     scores = np.array([values @ weights[at] for _, at, values in kept])

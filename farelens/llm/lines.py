@@ -99,7 +99,7 @@ def _near_copies(docs: DataFrame, distinct: DataFrame, edit_words: int) -> DataF
     found = _joined(docs, places, ["id", "tag"]).select(F.inline_outer(texts)).dropDuplicates(["line"])
     found = save(found, "lines").select("line", "place", _words("text").alias("words"))
     variants = _variants(found)  # most keys are of one line only; they go before places are added
-    variants = _joined(variants, variants.groupBy("key").count().where("count > 1").select("key"), "key")
+    variants = save(_joined(variants, variants.groupBy("key").count().where("count > 1").select("key"), "key"), "line-variants")
     first = _joined(variants, found.select("line", "place"), "line").groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"))
     pairs = _joined(variants, first, "key").where("line <> first.line").select("line", F.col("first.line").alias("earlier")).distinct()
     texts = found.select(F.col("line").alias("earlier"), F.col("words").alias("others"))

@@ -97,9 +97,8 @@ def normalize_itinerary_files(spark: SparkSession, raw_path: str, out_path: str,
                               multi_line: bool = False, single_file: bool = True) -> DataFrame:
     """Read itinerary CSV, normalize it and write one headed CSV file.
 
-    Fails if ``out_path`` exists. ``single_file`` funnels the write through one task, which
-    is what a downstream reader of one file needs; turn it off for large outputs.
-    ``multi_line`` is for text fields that hold newlines.
+    Fails if ``out_path`` exists. ``single_file`` is for a downstream reader of one file; without
+    it every partition is a file. ``multi_line`` is for text fields that hold newlines.
     """
     norm = itineraries.normalize_itineraries(parse_itinerary_csv(spark, raw_path, null_value=null_value, multi_line=multi_line))
     with checked():
@@ -107,6 +106,8 @@ def normalize_itinerary_files(spark: SparkSession, raw_path: str, out_path: str,
             files.write_csv_new(norm, out_path, null_value=null_value)
         else:
             files.write_csv_parallel(norm, out_path, overwrite=False, null_value=null_value)
+    if single_file and multi_line:
+        return files.read_csv_split(spark, out_path, NORM, null_value=null_value)
     return read_normalized_csv(spark, out_path, null_value=null_value, multi_line=multi_line)
 
 
@@ -147,13 +148,12 @@ def merge_post_files_full(spark: SparkSession, posts_path: str, profiles_path: s
                           null_value: str = "") -> DataFrame:
     """Join post and profile TSV files keeping clashing columns prefixed; one new CSV file.
 
-    Fails if ``out_path`` exists. Captions and bios may hold newlines, so the file is read
-    back in multi-line mode.
+    Fails if ``out_path`` exists. Captions and bios may hold newlines.
     """
     merged = joins.merge_prefix_clashes(read_posts_tsv(spark, posts_path, null_value=null_value),
                                         read_profiles_tsv(spark, profiles_path, null_value=null_value))
     files.write_csv_new(merged, out_path, null_value=null_value)
-    return files.read_csv_typed(spark, out_path, MERGED_FULL, multi_line=True, null_value=null_value)
+    return files.read_csv_split(spark, out_path, MERGED_FULL, null_value=null_value)
 
 
 def load_posts_latin1(spark: SparkSession, path: str) -> DataFrame:

@@ -7,16 +7,24 @@ scale is a whole extra scan of the input.
 Quoting follows RFC 4180 (a quote inside a field is doubled), leading and trailing spaces are
 kept on write, and text fields may hold newlines, so files written here read back unchanged.
 ``multi_line`` must be set when fields may hold newlines; Spark then reads each file in one
-task, so parallelism comes from the number of files, which the writers here keep at one per
-partition by default.
+task, so parallelism comes from the number of files: the writers here make one per partition by
+default, and several of a very long partition. For one large file there is ``read_csv_split``.
 """
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+from collections.abc import Iterator
+from itertools import accumulate
+from operator import xor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _QUOTING = {"quote": '"', "escape": '"'}
+FILE_ROWS = 200_000  # most rows of one file where a table is written as many
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -47,6 +55,52 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, *, sep: s
                           multiLine=multi_line, nullValue=null_value, **_QUOTING)
 
 
+def read_csv_split(spark: SparkSession, path: str, schema: StructType, *, sep: str = ",", null_value: str = "") -> DataFrame:
+    """``read_csv_typed`` with ``multi_line``, but many tasks share a large file.
+
+    For files as the writers here leave them: records end with a line feed, and fields with quotes
+    in them are quoted. A line feed after an odd number of quotes then lies inside a field. The
+    quotes of every split are counted at once, before the query runs, so that each task knows
+    whether its split starts inside a field.
+    """
+    lines = spark.sparkContext.newAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat", "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text", conf={"textinputformat.record.delimiter": "\n"})
+    odd = lines.mapPartitions(lambda split: [sum(line.count('"') for _, line in split) % 2]).collect()
+    inside = list(accumulate(odd, xor, initial=0))
+
+    def begun_earlier(number: int, split: Iterator[tuple[int, str]]) -> Iterator[tuple[int, str]]:
+        """The lines with which a split ends the record of an earlier one."""
+        quoted = inside[number]
+        while quoted and (line := next(split, None)):
+            yield number, line[1]
+            quoted ^= line[1].count('"') % 2
+
+    ends: dict[int, list[str]] = {}
+    for number, line in lines.mapPartitionsWithIndex(begun_earlier).collect():
+        ends.setdefault(number, []).append(line)
+
+    def records(number: int, split: Iterator[tuple[int, str]]) -> Iterator[str]:
+        quoted, record, header = inside[number], None, False
+        for place, line in split:
+            if not quoted:
+                record, header = [], place == 0
+            if record is not None:
+                record.append(line)
+            quoted ^= line.count('"') % 2
+            if record and not quoted and not header:
+                yield "\n".join(record)
+        if quoted and record and not header:
+            while quoted and number + 1 < len(odd):
+                number += 1
+                record += ends.get(number, [])
+                quoted = sum(line.count('"') for line in ends.get(number, [])) % 2 == 0
+            yield "\n".join(record)
+
+    return spark.read.csv(lines.mapPartitionsWithIndex(records), schema=schema, sep=sep, mode="PERMISSIVE",
+                          multiLine=True, lineSep="\n", nullValue=null_value, **_QUOTING)
+
+
 def read_tsv_typed(spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True,
                    null_value: str = "") -> DataFrame:
     """Tab-separated files with a header and a declared schema (see ``read_csv_typed``)."""
@@ -78,16 +132,47 @@ def write_csv_single(df: DataFrame, path: str, *, overwrite: bool = False, sep:
                      null_value: str = "") -> None:
     """One headed part file in a new directory; fails if ``path`` exists unless ``overwrite``.
 
-    The final stage runs as one task, so use it only for results that fit one task; the
-    upstream work still runs in parallel because the single partition comes from a shuffle.
+    In a folder that all machines mount (``file:``), each task writes its own rows and then copies
+    them to their place in the file. Other stores take a file from one writer only, so there a
+    single task writes all rows. The file appears once all rows are worked out.
     """
-    _writer(df.repartition(1), "overwrite" if overwrite else "errorifexists", sep, null_value).csv(path)
+    spark, mode = df.sparkSession, "overwrite" if overwrite else "errorifexists"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getScheme() != "file" or store.exists(target) and not overwrite:
+        _writer(df.repartition(1), mode, sep, null_value).csv(path)
+        return
+    target = store.makeQualified(target).toUri().getPath()
+    work = f"{target}-{uuid.uuid4().hex[:12]}"
+    try:
+        _writer(df, "errorifexists", sep, null_value).option("header", False).csv(f"file://{work}/rows")
+        home = target if overwrite else f"{work}/table"
+        _writer(df.limit(0), mode, sep, null_value).csv(f"file://{home}")
+        _append_files(spark, f"{work}/rows", home)
+        if not overwrite:
+            os.rename(home, target)
+    finally:
+        shutil.rmtree(work, ignore_errors=True)
+
+
+def _append_files(spark: SparkSession, rows: str, home: str) -> None:
+    """Copy the part files of the folder ``rows``, in order, behind the header in the only one of ``home``."""
+    (whole,), parts = (sorted(f"{folder}/{name}" for name in os.listdir(folder) if name.startswith("part-")) for folder in (home, rows))
+    places = list(accumulate(map(os.path.getsize, parts), initial=os.path.getsize(whole)))
+    os.remove(f"{home}/.{os.path.basename(whole)}.crc")  # the checksum of the header alone
+
+    def copy(part: tuple[str, int]) -> None:
+        with open(part[0], "rb") as source, open(whole, "r+b") as out:
+            out.seek(part[1])
+            shutil.copyfileobj(source, out, 1 << 20)
+
+    spark.sparkContext.parallelize(list(zip(parts, places)), max(1, len(parts))).foreach(copy)
 
 
 def write_csv_parallel(df: DataFrame, path: str, *, overwrite: bool = True, sep: str = ",",
                        null_value: str = "") -> None:
-    """One headed part file per partition; replaces earlier output unless ``overwrite`` is off."""
-    _writer(df, "overwrite" if overwrite else "errorifexists", sep, null_value).csv(path)
+    """One headed part file per partition and ``FILE_ROWS`` rows; replaces earlier output unless ``overwrite`` is off."""
+    _writer(df, "overwrite" if overwrite else "errorifexists", sep, null_value).option("maxRecordsPerFile", FILE_ROWS).csv(path)
 
 
 def write_csv_new(df: DataFrame, path: str, **kw) -> None:

@@ -1,5 +1,6 @@
 """File round trips for the readers and writers, each in a fresh temporary folder."""
 
+import csv
 import os
 import tempfile
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from farelens.plans import flows
-from farelens.schemas import POSTS, SchemaMismatch, conform_schema
+from farelens.schemas import POSTS, PROFILES, SchemaMismatch, conform_schema
 from farelens.sources import files
 
 
@@ -48,6 +49,48 @@ def test_single_file_writer_refuses_existing_target_and_overwrite_replaces(spark
     assert [tuple(r) for r in spark.read.csv(target, header=True, inferSchema=True).collect()] == [(2, "b")]
 
 
+def test_many_tasks_write_and_read_one_csv_file(spark, work):
+    # Made-up text: line breaks, quotes and separators in every place, some fields longer than several splits.
+    texts = ["", None, "plain", "a\nb", "a\r\nb", '"', '"\n"', '\n"x",\n', "k,text,more", "é\n" * 90, '"\n' * 70, " \n\n ", "\\", '\\"\n']
+    rows = [(i, texts[i % len(texts)], texts[i * 5 % 13]) for i in range(120)]
+    df = spark.createDataFrame(rows, "k int, text string, more string").repartition(7)
+    files.write_csv_new(df, f"{work}/one", null_value="\\N")
+    (part,) = [p for p in os.listdir(f"{work}/one") if p.endswith(".csv")]
+    assert os.listdir(work) == ["one"]
+    with open(f"{work}/one/{part}", encoding="utf-8", newline="") as file:
+        written = list(csv.reader(file))
+    assert written[0] == ["k", "text", "more"] and len(written) == 121
+    conf = spark._jsc.hadoopConfiguration()
+    for size in ("64", "1000", "100000"):
+        conf.set("mapreduce.input.fileinputformat.split.maxsize", size)
+        try:
+            back = files.read_csv_split(spark, f"{work}/one", df.schema, null_value="\\N")
+            assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+            assert (back.rdd.getNumPartitions() > 20) == (size != "100000")
+        finally:
+            conf.unset("mapreduce.input.fileinputformat.split.maxsize")
+    files.write_csv_overwrite(df.where("k < 0"), f"{work}/one")
+    assert files.read_csv_split(spark, f"{work}/one", df.schema).isEmpty()
+
+
+def test_many_tasks_read_merged_posts_from_their_one_file(spark, work):
+    # Made-up captions and bios.
+    posts = [(i, 1, f"P{i}", i % 3, 4, None, 1, f'day {i}\n"again"\n', i, 5) for i in range(60)]
+    profiles = [(k, k, f"name {k}", None, "one\r\ntwo\n", 1, 2, 3, None, None, True) for k in range(2)]
+    files.write_csv_parallel(spark.createDataFrame(posts, POSTS), f"{work}/posts", sep="\t")
+    files.write_csv_parallel(spark.createDataFrame(profiles, PROFILES), f"{work}/profiles", sep="\t")
+    conf = spark._jsc.hadoopConfiguration()
+    conf.set("mapreduce.input.fileinputformat.split.maxsize", "500")
+    try:
+        merged = flows.merge_post_files_full(spark, f"{work}/posts", f"{work}/profiles", f"{work}/merged")
+        assert merged.rdd.getNumPartitions() > 5
+        got = sorted((r.df_sid, r.df_description, r.profile_name, r.pf_description) for r in merged.collect())
+    finally:
+        conf.unset("mapreduce.input.fileinputformat.split.maxsize")
+    assert len([p for p in os.listdir(f"{work}/merged") if p.endswith(".csv")]) == 1
+    assert got == [(i, f'day {i}\n"again"\n', f"name {i % 3}", "one\r\ntwo\n") for i in range(60) if i % 3 < 2]
+
+
 def test_csv_round_trip_keeps_text_exactly(spark, work):
     # Made-up caption text with the characters that usually break CSV.
     rows = [(1, ' lead and trail ', 'line one\nline two', 'say "hi", then \\ go', ""), (2, None, None, None, None)]
