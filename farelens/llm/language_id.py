@@ -93,10 +93,9 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         some = np.flatnonzero(total)
         yield pa.record_batch({"feature": some.astype(np.int32), "n": total[some]})
 
-    rows = docs.select("text").mapInArrow(count, "feature int, n bigint").groupBy("feature").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select("text").mapInArrow(count, "feature int, n bigint").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(FEATURES + 1, np.int64)
-    for row in rows:
-        out[row.feature] = row.n
+    out[rows["feature"].to_numpy()] = rows["n"].to_numpy()
     return out[:FEATURES], int(out[FEATURES])
 
 

@@ -3,10 +3,11 @@
 import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 
 from farelens.llm.fingerprint import SIZE, SPAN, PrefixHashes, fingerprint, fingerprint_documents, likeness, smallest_spans
-from farelens.llm.language_id import document_languages, keep_recognised, predict, train
+from farelens.llm.language_id import FEATURES, _weighted, document_languages, keep_recognised, predict, train
 from farelens.llm.wordhash import WordHasher
 
 
@@ -68,3 +69,14 @@ def test_languages(spark, sf_dir):
     assert found == {1: "und", 2: "und", 3: "und", 4: docs.first().lang}
     assert [r.doc_id for r in keep_recognised(odd, model).collect()] == [4]
     assert {r.lang_pred for r in predict(odd, train(docs.limit(0))).collect()} == {"und"}
+
+
+def test_texts_to_learn_from_take_twelve_bytes_a_feature():
+    rarity = np.linspace(1, 2, FEATURES)
+    sample = [("en", np.array([3, 70], "<u2"), np.array([.25, .75], "<f4")), ("de", np.array([], "<u2"), np.array([], "<f4")), ("en", np.array([5], "<u2"), np.array([1], "<f4"))]
+    rows = _weighted(sample, rarity, ["de", "en"])
+    assert [(label, at.tolist()) for label, at, _ in rows] == [(1, [3, 70, FEATURES]), (0, [FEATURES]), (1, [5, FEATURES])]
+    assert np.allclose(np.concatenate([values for *_, values in rows]), [2.5 * rarity[3], 7.5 * rarity[70], 1, 1, 10 * rarity[5], 1])
+    features, values = ({id(row[k].base): row[k].base for row in rows} for k in (1, 2))
+    assert len(features) == len(values) == 1
+    assert sum(array.nbytes for array in (*features.values(), *values.values())) == 12 * 6
