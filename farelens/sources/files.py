@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 _QUOTING = {"quote": '"', "escape": '"'}
 FILE_ROWS = 200_000  # most rows of one file where a table is written as many
+COPY_BYTES = 1 << 26  # of one file, copied by one task: whole pages, as machines that share a folder may write no less
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -132,9 +133,10 @@ def write_csv_single(df: DataFrame, path: str, *, overwrite: bool = False, sep:
                      null_value: str = "") -> None:
     """One headed part file in a new directory; fails if ``path`` exists unless ``overwrite``.
 
-    In a folder that all machines mount (``file:``), each task writes its own rows and then copies
-    them to their place in the file. Other stores take a file from one writer only, so there a
-    single task writes all rows. The file appears once all rows are worked out.
+    In a folder that all machines mount (``file:``), each task writes its own rows, and then
+    stretches of ``COPY_BYTES`` are copied to their place in the file. Other stores take a file
+    from one writer only, so there a single task writes all rows. The file appears once all rows
+    are worked out.
     """
     spark, mode = df.sparkSession, "overwrite" if overwrite else "errorifexists"
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -161,12 +163,19 @@ def _append_files(spark: SparkSession, rows: str, home: str) -> None:
     places = list(accumulate(map(os.path.getsize, parts), initial=os.path.getsize(whole)))
     os.remove(f"{home}/.{os.path.basename(whole)}.crc")  # the checksum of the header alone
 
-    def copy(part: tuple[str, int]) -> None:
-        with open(part[0], "rb") as source, open(whole, "r+b") as out:
-            out.seek(part[1])
-            shutil.copyfileobj(source, out, 1 << 20)
-
-    spark.sparkContext.parallelize(list(zip(parts, places)), max(1, len(parts))).foreach(copy)
+    def copy(start: int) -> None:
+        with open(whole, "r+b") as out:
+            for part, place, end in zip(parts, places, places[1:]):
+                first, last = max(start, place), min(start + COPY_BYTES, end)
+                if first < last:
+                    with open(part, "rb") as source:
+                        source.seek(first - place)
+                        out.seek(first)
+                        for at in range(first, last, 1 << 20):
+                            out.write(source.read(min(1 << 20, last - at)))
+
+    starts = range(0, places[-1], COPY_BYTES)
+    spark.sparkContext.parallelize(starts, len(starts)).foreach(copy)
 
 
 def write_csv_parallel(df: DataFrame, path: str, *, overwrite: bool = True, sep: str = ",",

@@ -52,14 +52,14 @@ def test_single_file_writer_refuses_existing_target_and_overwrite_replaces(spark
 def test_many_tasks_write_and_read_one_csv_file(spark, work):
     # Made-up text: line breaks, quotes and separators in every place, some fields longer than several splits.
     texts = ["", None, "plain", "a\nb", "a\r\nb", '"', '"\n"', '\n"x",\n', "k,text,more", "é\n" * 90, '"\n' * 70, " \n\n ", "\\", '\\"\n']
-    rows = [(i, texts[i % len(texts)], texts[i * 5 % 13]) for i in range(120)]
+    rows = [(i, texts[i % len(texts)], texts[i * 5 % 13]) for i in range(260)]
     df = spark.createDataFrame(rows, "k int, text string, more string").repartition(7)
     files.write_csv_new(df, f"{work}/one", null_value="\\N")
     (part,) = [p for p in os.listdir(f"{work}/one") if p.endswith(".csv")]
     assert os.listdir(work) == ["one"]
     with open(f"{work}/one/{part}", encoding="utf-8", newline="") as file:
         written = list(csv.reader(file))
-    assert written[0] == ["k", "text", "more"] and len(written) == 121
+    assert written[0] == ["k", "text", "more"] and len(written) == 261
     conf = spark._jsc.hadoopConfiguration()
     for size in ("64", "1000", "100000"):
         conf.set("mapreduce.input.fileinputformat.split.maxsize", size)
@@ -73,6 +73,15 @@ def test_many_tasks_write_and_read_one_csv_file(spark, work):
     assert files.read_csv_split(spark, f"{work}/one", df.schema).isEmpty()
 
 
+def test_stretches_of_one_file_are_copied_by_different_tasks(spark, work, monkeypatch):
+    monkeypatch.setattr(files, "COPY_BYTES", 37)
+    df = spark.range(0, 60, 1, 5).selectExpr("id", "repeat(id, id % 7) AS text")
+    files.write_csv_new(df, f"{work}/one")
+    (part,) = [p for p in os.listdir(f"{work}/one") if p.endswith(".csv")]
+    with open(f"{work}/one/{part}", encoding="utf-8") as file:
+        assert file.read().splitlines() == ["id,text", *(f"{i},{str(i) * (i % 7) or '""'}" for i in range(60))]
+
+
 def test_many_tasks_read_merged_posts_from_their_one_file(spark, work):
     # Made-up captions and bios.
     posts = [(i, 1, f"P{i}", i % 3, 4, None, 1, f'day {i}\n"again"\n', i, 5) for i in range(60)]
