@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelens.llm.exchange import part_count
 from farelens.llm.tables import save
 
 EDIT_WORDS = 10
@@ -44,14 +45,16 @@ def _words(line: str) -> Column:
 
 
 def _halves(words: Column, length: Column) -> Column:
-    """Hashes of the first and last half for a shorter line of as many words or one fewer."""
+    """Hashes of the first and last half, and of a third part for lines of one word more or less, whose halves end elsewhere."""
+    half = (length / 2).cast("int")
 
-    def both(shorter: Column) -> list[Column]:
-        half = (shorter / 2).cast("int")
-        rest = shorter - half
-        return [F.xxhash64(F.lit(0), shorter, F.slice(words, 1, half)), F.xxhash64(F.lit(1), shorter, F.slice(words, length - rest + 1, rest))]
+    def first(n: Column) -> Column:
+        return F.xxhash64(F.lit(0), F.slice(words, 1, n))
 
-    return F.array(*both(length), *both(length - 1))
+    def last(n: Column) -> Column:
+        return F.xxhash64(F.lit(1), F.slice(words, length - n + 1, n))
+
+    return F.array(first(half), last(half), F.when(length % 2 == 0, first(half - 1)).otherwise(last(half + 1)))
 
 
 def _keyed(docs: DataFrame, text: str, doc_id: str, content: Column | None = None) -> DataFrame:
@@ -61,8 +64,18 @@ def _keyed(docs: DataFrame, text: str, doc_id: str, content: Column | None = Non
                        body.alias("text") if content is None else content)
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``line`` and ``key`` whose key several lines have. Dealt out by key once, they serve both the search for such keys and the join."""
+    rows = rows.select("line", key).where(f"line is not null and {key} is not null")  # else Spark adds this to one reader only and shuffles for each
+    rows = rows.repartition(key)
+    several = rows.groupBy(key).agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select(key)
+    return _joined(rows, several, key)
+
+
 def _variants(found: DataFrame) -> DataFrame:
     """``key`` and ``line``: each line with one word left out, and with a gap between any two words."""
+    found = found.select("line", "text").repartition(part_count(found.sparkSession), "line")  # a text is smaller than the rows of its words
+    found = found.select("line", _words("text").alias("words"))
     words = found.select("line", F.size("words").alias("n"), F.posexplode(F.concat("words", F.array(F.lit("")))).alias("i", "word"))
     inside = F.col("i") < F.col("n")
     words = words.select("line", "n", "i", F.when(inside, F.xxhash64("word", "i")).otherwise(0).alias("ahead"),
@@ -91,15 +104,14 @@ def _one_edit(a: str, b: str) -> Column:
 def _near_copies(docs: DataFrame, distinct: DataFrame, edit_words: int) -> DataFrame:
     """``line``: hashes of the lines that an earlier line equals but for one word."""
     halves = distinct.where(F.col("length") >= edit_words).select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
-    wanted = _joined(distinct, _joined(halves, shared, "half").select("line").distinct(), "line")
+    wanted = _joined(distinct, _shared(halves, "half").select("line").distinct(), "line")
     places = wanted.groupBy("place.id", "place.tag").agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
     texts = _with(_split("text"), lambda lines: F.transform("wanted", lambda w: F.struct(
         w.getField("line").alias("line"), w.getField("place").alias("place"), F.get(lines, w.getField("place").getField("number")).alias("text"))))
     found = _joined(docs, places, ["id", "tag"]).select(F.inline_outer(texts)).dropDuplicates(["line"])
-    found = save(found, "lines").select("line", "place", _words("text").alias("words"))
-    variants = _variants(found)  # most keys are of one line only; they go before places are added
-    variants = save(_joined(variants, variants.groupBy("key").count().where("count > 1").select("key"), "key"), "line-variants")
+    found = save(found, "lines")
+    variants = save(_shared(_variants(found), "key"), "line-variants")  # most keys are of one line only; they go before places are added
+    found = found.select("line", "place", _words("text").alias("words"))
     first = _joined(variants, found.select("line", "place"), "line").groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"))
     pairs = _joined(variants, first, "key").where("line <> first.line").select("line", F.col("first.line").alias("earlier")).distinct()
     texts = found.select(F.col("line").alias("earlier"), F.col("words").alias("others"))

@@ -86,6 +86,19 @@ def test_no_lines_are_gathered_on_the_driver(spark, monkeypatch):
     assert not [p for p in plans if "Broadcast" in p._jdf.queryExecution().executedPlan().toString()]
 
 
+def test_halves_and_variants_of_lines_are_sent_once(spark, monkeypatch):
+    """The search for what lines share and the join that follows read the same shuffled rows, so these take disk space once."""
+    tables = {}
+    monkeypatch.setattr(lines, "save", lambda table, label: tables.update({label: table}) or save(table, label))
+    words = "this line was made up for the test and has {} different word"
+    docs = spark.createDataFrame([(i, words.format(i)) for i in range(20)], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_lines(docs).orderBy("row.doc_id").collect()] == [0] + [1] * 19
+    for label, key in (("lines", "half"), ("line-variants", "key")):
+        tables[label].collect()
+        plan = tables[label]._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert len(re.findall(rf"\+- Exchange hashpartitioning\({key}#", plan)) == 1
+
+
 def test_alignment_keeps_order():
     assert patience_align("a x b c d".split(), "a b c y d".split()) == [(0, 0), (2, 1), (3, 2), (4, 4)]
     assert patience_align("c a b".split(), "a b c".split()) == [(1, 0), (2, 1)]
